@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import in_last_days, pence, round_div, round_ratio
 
-SHORT = F.col("ordered_quantity") - F.col("received_quantity")
+def _shortfall():
+    """Ordered minus received units."""
+    return F.col("ordered_quantity") - F.col("received_quantity")
 
 
 def _delivered(purchase_orders: DataFrame, as_of: date, days: int) -> DataFrame:
@@ -29,8 +31,8 @@ def _shortfall_per_supplier(purchase_orders: DataFrame, as_of: date, days: int)
         .agg(
             F.sum("ordered_quantity").alias("o"),
             F.sum("received_quantity").alias("r"),
-            F.sum(SHORT).alias("s"),
-            F.sum(SHORT * F.col("unit_cost")).alias("v"),
+            F.sum(_shortfall()).alias("s"),
+            F.sum(_shortfall() * F.col("unit_cost")).alias("v"),
         )
     )
     return per_order.groupBy("supplier_name").agg(
