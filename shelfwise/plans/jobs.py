@@ -306,3 +306,84 @@ def sku_risk_watchlist(spark: SparkSession, root: str) -> DataFrame:
     return summary.sku_risk_watchlist(
         t.stock, t.shelf_counts, t.stock_snapshots, t.till_sales, t.period_counts, as_of=d
     )
+
+
+# Loads, checks and report runs.  Output goes under the session's output folder
+# (``shelfwise.output.dir``, by default a ``shelfwise`` folder in the warehouse).
+
+
+def _out(spark: SparkSession, name: str) -> str:
+    from shelfwise.settings import output_root
+
+    return f"{output_root(spark)}/{name}"
+
+
+def stock_file_load(spark: SparkSession, root: str) -> DataFrame:
+    from shelfwise.sources.stock_file import stock_file_load as load
+
+    return load(spark, f"{root.rstrip('/')}/stock_file.parquet", _out(spark, "stock"))
+
+
+def stock_master_merge(spark: SparkSession, root: str) -> DataFrame:
+    from shelfwise.sources.stock_file import stock_master_merge as merge
+
+    t, _ = _ctx(spark, root)
+    return merge(spark, t.stock_file, _out(spark, "stock_master"))
+
+
+def stock_data_checks(spark: SparkSession, root: str) -> DataFrame:
+    from shelfwise.sources.checks import stock_data_checks as checks
+
+    t, _ = _ctx(spark, root)
+    return checks(t.stock_file, t.daily_sales)
+
+
+def sales_feed_load(spark: SparkSession, root: str) -> DataFrame:
+    from shelfwise.sources.sales_feed import sales_feed_load as load
+
+    t, _ = _ctx(spark, root)
+    return load(
+        spark, t.daily_sales, t.stock, _out(spark, "daily_sales"), _out(spark, "daily_sales_quarantine")
+    )
+
+
+def daily_sales_from_tills(spark: SparkSession, root: str) -> DataFrame:
+    from shelfwise.sources.sales_feed import daily_sales_from_tills as build
+
+    t, _ = _ctx(spark, root)
+    return build(spark, t.till_sales, _out(spark, "daily_sales_from_tills"))
+
+
+def accuracy_script_run(spark: SparkSession, root: str) -> DataFrame:
+    from shelfwise.plans import report_runs
+
+    t, d = _ctx(spark, root)
+    return report_runs.accuracy_script_run(spark, t, _out(spark, "reports"), d)
+
+
+def turnover_script_run(spark: SparkSession, root: str) -> DataFrame:
+    from shelfwise.plans import report_runs
+
+    t, d = _ctx(spark, root)
+    return report_runs.turnover_script_run(spark, t, _out(spark, "reports"), d)
+
+
+def shrinkage_script_run(spark: SparkSession, root: str) -> DataFrame:
+    from shelfwise.plans import report_runs
+
+    t, d = _ctx(spark, root)
+    return report_runs.shrinkage_script_run(spark, t, _out(spark, "reports"), d)
+
+
+def reorder_script_run(spark: SparkSession, root: str) -> DataFrame:
+    from shelfwise.plans import report_runs
+
+    t, d = _ctx(spark, root)
+    return report_runs.reorder_script_run(spark, t, _out(spark, "reports"), d)
+
+
+def weekly_report_pack(spark: SparkSession, root: str) -> DataFrame:
+    from shelfwise.plans import report_runs
+
+    t, d = _ctx(spark, root)
+    return report_runs.weekly_report_pack(spark, t, _out(spark, "weekly_pack"), d)

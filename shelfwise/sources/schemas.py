@@ -70,3 +70,14 @@ TABLES: dict[str, str] = {
     "staff_activity": STAFF_ACTIVITY,
     "sale_events": SALE_EVENTS,
 }
+
+
+def columns(ddl: str) -> dict[str, str]:
+    """Column name to lower-case type of a DDL string (commas inside types are kept)."""
+    import re
+
+    out = {}
+    for part in re.split(r",(?![^()]*\))", ddl):
+        name, typ = part.strip().split(" ", 1)
+        out[name] = typ.strip().lower()
+    return out
