@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import variance_flag
+from shelfwise.sources.tables import distinct_stock
 
 
 def count_variance(counts: DataFrame, stock: DataFrame) -> DataFrame:
-    book = stock.select("sku_id", "system_quantity")
+    book = distinct_stock(stock).select("sku_id", "system_quantity")
     v = F.col("system_quantity") - F.col("counted_quantity")
     return counts.join(book, "sku_id").select(
         "sku_id",

@@ -40,8 +40,11 @@ def run_sales_velocity(
     window: str = "1 day",
     lateness: str = "2 days",
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
-    events = read_table_stream(spark, folder, "sale_events", max_files_per_trigger=max_files_per_trigger)
+    events = read_table_stream(
+        spark, folder, "sale_events", file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
+    )
     log = Changelog(sink)
     run_until_caught_up(
         sales.sales_velocity(events, window, lateness), checkpoint, output_mode="update", foreach_batch=log
@@ -58,8 +61,11 @@ def run_store_hourly_sales(
     window: str = "1 hour",
     lateness: str = "6 hours",
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
-    events = read_table_stream(spark, folder, "sale_events", max_files_per_trigger=max_files_per_trigger)
+    events = read_table_stream(
+        spark, folder, "sale_events", file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
+    )
     log = Changelog(sink)
     run_until_caught_up(
         sales.store_hourly_sales(events, window, lateness), checkpoint, output_mode="update", foreach_batch=log
@@ -75,8 +81,11 @@ def run_count_variance(
     sink: str,
     *,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
-    shelf = read_table_stream(spark, folder, "shelf_counts", max_files_per_trigger=max_files_per_trigger)
+    shelf = read_table_stream(
+        spark, folder, "shelf_counts", file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
+    )
     run_until_caught_up(counts.count_variance(shelf, stock), checkpoint, output_mode="append", path=sink)
     return spark.read.schema(COUNT_VARIANCE_SCHEMA).parquet(sink)
 
@@ -88,8 +97,11 @@ def run_open_stockouts(
     sink: str,
     *,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
-    snaps = read_table_stream(spark, folder, "stock_snapshots", max_files_per_trigger=max_files_per_trigger)
+    snaps = read_table_stream(
+        spark, folder, "stock_snapshots", file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
+    )
     log = Changelog(sink)
     run_until_caught_up(stockouts.day_status(snaps), checkpoint, output_mode="update", foreach_batch=log)
     status = log.latest(spark, stockouts.DAY_STATUS_SCHEMA, ["sku_id", "snapshot_date"])
@@ -103,8 +115,11 @@ def run_staff_hourly(
     sink: str,
     *,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
-    activity = read_table_stream(spark, folder, "staff_activity", max_files_per_trigger=max_files_per_trigger)
+    activity = read_table_stream(
+        spark, folder, "staff_activity", file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
+    )
     log = Changelog(sink)
     run_until_caught_up(staff.hourly_staff_activity(activity), checkpoint, output_mode="update", foreach_batch=log)
     return log.latest(spark, STAFF_HOURLY_SCHEMA, ["staff_id", "window_start"])
@@ -119,9 +134,10 @@ def run_reorder_alerts(
     *,
     lookback_days: int = 7,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
     daily = run_sales_velocity(
-        spark, folder, checkpoint, sink, max_files_per_trigger=max_files_per_trigger
+        spark, folder, checkpoint, sink, max_files_per_trigger=max_files_per_trigger, file_glob=file_glob
     )
     return reorder.reorder_alerts_view(daily, stock, lookback_days=lookback_days)
 

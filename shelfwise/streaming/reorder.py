@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import first_band, round_div
+from shelfwise.sources.tables import distinct_stock
 
 
 def reorder_alerts_view(
@@ -38,7 +39,8 @@ def reorder_alerts_view(
         "",
     )
     return (
-        stock.select("sku_id", "product_name", "category", "system_quantity", "lead_time_days")
+        distinct_stock(stock)
+        .select("sku_id", "product_name", "category", "system_quantity", "lead_time_days")
         .join(recent, "sku_id")
         .withColumn("_vel", vel)
         .withColumn("alert", status)
