@@ -312,23 +312,30 @@ def sku_risk_watchlist(spark: SparkSession, root: str) -> DataFrame:
 # (``shelfwise.output.dir``, by default a ``shelfwise`` folder in the warehouse).
 
 
-def _out(spark: SparkSession, name: str) -> str:
+def _out(spark: SparkSession, name: str, root: str) -> str:
+    """``<output>/<name>/<source>``: each table folder keeps its own outputs, so loads from
+    different sources never mix and a rerun from one source is idempotent."""
+    import hashlib
+    import os
+
     from shelfwise.settings import output_root
 
-    return f"{output_root(spark)}/{name}"
+    source = root.rstrip("/")
+    key = f"{os.path.basename(source)}-{hashlib.sha1(source.encode()).hexdigest()[:8]}"
+    return f"{output_root(spark)}/{name}/{key}"
 
 
 def stock_file_load(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.sources.stock_file import stock_file_load as load
 
-    return load(spark, f"{root.rstrip('/')}/stock_file.parquet", _out(spark, "stock"))
+    return load(spark, f"{root.rstrip('/')}/stock_file.parquet", _out(spark, "stock", root))
 
 
 def stock_master_merge(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.sources.stock_file import stock_master_merge as merge
 
     t, _ = _ctx(spark, root)
-    return merge(spark, t.stock_file, _out(spark, "stock_master"))
+    return merge(spark, t.stock_file, _out(spark, "stock_master", root))
 
 
 def stock_data_checks(spark: SparkSession, root: str) -> DataFrame:
@@ -343,7 +350,7 @@ def sales_feed_load(spark: SparkSession, root: str) -> DataFrame:
 
     t, _ = _ctx(spark, root)
     return load(
-        spark, t.daily_sales, t.stock, _out(spark, "daily_sales"), _out(spark, "daily_sales_quarantine")
+        spark, t.daily_sales, t.stock, _out(spark, "daily_sales", root), _out(spark, "daily_sales_quarantine", root)
     )
 
 
@@ -351,39 +358,39 @@ def daily_sales_from_tills(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.sources.sales_feed import daily_sales_from_tills as build
 
     t, _ = _ctx(spark, root)
-    return build(spark, t.till_sales, _out(spark, "daily_sales_from_tills"))
+    return build(spark, t.till_sales, _out(spark, "daily_sales_from_tills", root))
 
 
 def accuracy_script_run(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.plans import report_runs
 
     t, d = _ctx(spark, root)
-    return report_runs.accuracy_script_run(spark, t, _out(spark, "reports"), d)
+    return report_runs.accuracy_script_run(spark, t, _out(spark, "reports", root), d)
 
 
 def turnover_script_run(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.plans import report_runs
 
     t, d = _ctx(spark, root)
-    return report_runs.turnover_script_run(spark, t, _out(spark, "reports"), d)
+    return report_runs.turnover_script_run(spark, t, _out(spark, "reports", root), d)
 
 
 def shrinkage_script_run(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.plans import report_runs
 
     t, d = _ctx(spark, root)
-    return report_runs.shrinkage_script_run(spark, t, _out(spark, "reports"), d)
+    return report_runs.shrinkage_script_run(spark, t, _out(spark, "reports", root), d)
 
 
 def reorder_script_run(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.plans import report_runs
 
     t, d = _ctx(spark, root)
-    return report_runs.reorder_script_run(spark, t, _out(spark, "reports"), d)
+    return report_runs.reorder_script_run(spark, t, _out(spark, "reports", root), d)
 
 
 def weekly_report_pack(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.plans import report_runs
 
     t, d = _ctx(spark, root)
-    return report_runs.weekly_report_pack(spark, t, _out(spark, "weekly_pack"), d)
+    return report_runs.weekly_report_pack(spark, t, _out(spark, "weekly_pack", root), d)
