@@ -47,8 +47,16 @@ def runs_of_days(days: DataFrame, key: str, day: str) -> DataFrame:
 
 def stockout_episodes(stock_snapshots: DataFrame, *, as_of: date, days: int = 90) -> DataFrame:
     """Each run of out-of-stock days per SKU in the last ``days``, clipped to the window,
-    and whether it is still open on ``as_of``."""
-    window_days = out_days(stock_snapshots.where(in_last_days("snapshot_date", as_of, days)))
+    and whether it is still open on ``as_of``.
+
+    Snapshot rows are hash-partitioned by SKU once; that partitioning serves both the
+    per-day combine and the per-SKU window, so the plan has a single shuffle.  A
+    snapshot table has about one row per SKU-day, so a map-side combine would save
+    nothing.
+    """
+    window_days = out_days(
+        stock_snapshots.where(in_last_days("snapshot_date", as_of, days)).repartition("sku_id")
+    )
     return runs_of_days(window_days, "sku_id", "snapshot_date").withColumn(
         "is_open", F.col("end_date") == F.lit(as_of)
     )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import (
@@ -40,6 +40,7 @@ def sales_per_sku(till_sales: DataFrame, *, as_of: date, days: int) -> DataFrame
         .agg(
             F.sum("quantity_sold").alias("units"),
             F.sum(F.col("quantity_sold") * F.col("unit_cost")).alias("cogs"),
+            F.count(F.lit(1)).alias("_sold_rows"),
         )
     )
 
@@ -359,25 +360,37 @@ def turnover_class_mix(
     stock: DataFrame, till_sales: DataFrame, stock_snapshots: DataFrame, *, as_of: date, days: int = 90
 ) -> DataFrame:
     """Share of SKUs, floor space and revenue per turnover class; SKUs without a class or
-    with no movement count as dead stock."""
-    classes = sku_turnover(stock, till_sales, stock_snapshots, as_of=as_of, days=days).select(
-        "sku_id", "stock_classification"
+    with no movement count as dead stock.
+
+    One till aggregate per SKU gives both the class (through cost of goods sold) and the
+    retail revenue, so till lines are scanned once.
+    """
+    sales = sales_per_sku(till_sales, as_of=as_of, days=days)
+    snaps = snapshots_per_sku(stock_snapshots, in_last_days("snapshot_date", as_of, days))
+    per_sku = (
+        stock.select("sku_id", "unit_cost", "floor_space")
+        .join(sales, "sku_id", "left")
+        .join(snaps, "sku_id", "left")
     )
-    per_sku = revenue_per_sku(stock, till_sales, as_of=as_of, days=days).join(classes, "sku_id", "left")
+    inv_num = pence(F.col("unit_cost")) * F.col("sum_q")
+    t_cents = F.when(inv_num != 0, round_div(pence(F.col("cogs")) * F.col("cnt_q") * 100, inv_num))
     cls = F.when(
-        F.col("stock_classification").isNull() | (F.col("stock_classification") == "No Movement"),
-        "Dead Stock",
-    ).otherwise(F.col("stock_classification"))
-    mix = per_sku.groupBy(cls.alias("stock_classification")).agg(
+        F.col("m").isNotNull() & F.col("_sold_rows").isNotNull(),
+        first_band([(t_cents >= bound, label) for bound, label in CLASS_BANDS], "Dead Stock"),
+    ).otherwise("Dead Stock")
+    revenue = F.coalesce(F.col("units"), F.lit(0)).cast("decimal(20,0)") * F.col("unit_cost")
+    rows = per_sku.select(cls.alias("stock_classification"), "floor_space", revenue.alias("revenue"))
+    mix = rows.groupBy("stock_classification").agg(
         F.count(F.lit(1)).alias("skus"),
         F.sum("floor_space").alias("floor_space"),
         F.sum("revenue").alias("_revenue"),
     )
-    totals = per_sku.agg(
-        F.count(F.lit(1)).alias("n"), F.sum("floor_space").alias("f"), F.sum("revenue").alias("r")
-    )
-    t = totals.select(F.struct("n", "f", "r")).scalar()
-    t_n, t_f, t_r = t.getField("n"), t.getField("f"), t.getField("r")
+    # Every SKU falls in exactly one class, so the totals are sums over the (at most
+    # four) class rows; a window over them avoids computing the SKUs a second time.
+    everything = Window.partitionBy()
+    t_n = F.sum("skus").over(everything)
+    t_f = F.sum("floor_space").over(everything)
+    t_r = F.sum("_revenue").over(everything)
     return mix.select(
         "stock_classification",
         "skus",
@@ -401,10 +414,8 @@ def revenue_pareto(stock: DataFrame, till_sales: DataFrame, *, as_of: date, days
     per_tile = tiles.groupBy("quintile").agg(
         F.count(F.lit(1)).alias("skus"), F.sum("revenue").alias("_revenue")
     )
-    total = per_sku.select(F.sum("revenue")).scalar()
-    # At most five rows: an unpartitioned running sum is cheap.
-    from pyspark.sql import Window
-
+    # At most five rows: the total and the running sum are windows over the quintiles.
+    total = F.sum("_revenue").over(Window.partitionBy())
     running = F.sum("_revenue").over(
         Window.orderBy("quintile").rowsBetween(Window.unboundedPreceding, 0)
     )
