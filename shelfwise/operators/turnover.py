@@ -33,13 +33,20 @@ CLASS_BANDS = [(1200, "Fast Mover"), (400, "Normal"), (100, "Slow Mover")]
 
 
 def sales_per_sku(till_sales: DataFrame, *, as_of: date, days: int) -> DataFrame:
-    """Units, cost of goods sold and rows per SKU over till lines of the last ``days``."""
+    """Units, cost of goods sold in pence and rows per SKU over till lines of the last
+    ``days``.
+
+    Costs are summed as whole pence in ``long``: exact, and it keeps the per-line product
+    on the fast 64-bit path instead of wide decimals (quantity * decimal(12,2) needs 23
+    digits, which Spark computes with BigDecimal).
+    """
+    line_pence = F.col("quantity_sold").cast("long") * (F.col("unit_cost") * 100).cast("long")
     return (
         till_sales.where(in_last_days("sale_date", as_of, days))
         .groupBy("sku_id")
         .agg(
             F.sum("quantity_sold").alias("units"),
-            F.sum(F.col("quantity_sold") * F.col("unit_cost")).alias("cogs"),
+            F.sum(line_pence).alias("cogs_p"),
             F.count(F.lit(1)).alias("_sold_rows"),
         )
     )
@@ -70,7 +77,9 @@ def _turnover_base(stock, till_sales, stock_snapshots, as_of, days, snapshot_win
         .join(snapshots_per_sku(stock_snapshots, snapshot_window), "sku_id")
         .withColumns(
             {
-                "cogs_p": pence(F.col("cogs")),
+                # Per-SKU figures are widened once aggregated, so products with snapshot
+                # counts cannot overflow 64 bits.
+                "cogs_p": F.col("cogs_p").cast("decimal(38,0)"),
                 "inv_num": pence(F.col("unit_cost")) * F.col("sum_q"),
             }
         )
@@ -144,7 +153,7 @@ def sku_turnover_four_band(
             "sku_id",
             "product_name",
             "category",
-            (F.col("cogs") * mult).cast("double").alias("cogs"),
+            ((F.col("cogs_p") * mult) / 100.0).alias("cogs"),
             round_ratio(inv_num, F.col("cnt_q") * 100, 6).alias("avg_inventory_value"),
             round_ratio(cogs_num, inv_num, 6).alias("turnover_rate"),
             round_ratio(inv_num * 365, F.col("cnt_q") * F.col("cogs_p") * mult, 6).alias(
@@ -288,23 +297,23 @@ def category_dsi(
         .select(
             "category",
             inv.alias("inv_p"),
-            F.coalesce(F.col("cogs"), F.lit(0).cast("decimal(12,2)")).alias("cogs"),
+            F.coalesce(F.col("cogs_p"), F.lit(0).cast("long")).alias("cogs_p"),
         )
     )
     agg = per_sku.groupBy("category").agg(
         F.count(F.lit(1)).alias("skus"),
         F.sum("inv_p").alias("_inv_p"),
-        F.sum("cogs").alias("_cogs"),
+        F.sum("cogs_p").alias("_cogs_p"),
     )
     dsi = F.when(
-        F.col("_cogs") != 0,
-        F.round((F.col("_inv_p") * 365) / (pence(F.col("_cogs")).cast("decimal(26,0)")), 0).cast("long"),
+        F.col("_cogs_p") != 0,
+        F.round((F.col("_inv_p") * 365) / F.col("_cogs_p").cast("decimal(26,0)"), 0).cast("long"),
     )
     return agg.select(
         "category",
         "skus",
         F.round(F.col("_inv_p") / 100, 2).cast("double").alias("inventory_value_gbp"),
-        F.col("_cogs").cast("double").alias("cogs_gbp"),
+        (F.col("_cogs_p") / 100.0).alias("cogs_gbp"),
         dsi.alias("dsi"),
     ).withColumn("range_review", F.coalesce(F.col("dsi") > limit, F.lit(True)))
 
@@ -373,7 +382,8 @@ def turnover_class_mix(
         .join(snaps, "sku_id", "left")
     )
     inv_num = pence(F.col("unit_cost")) * F.col("sum_q")
-    t_cents = F.when(inv_num != 0, round_div(pence(F.col("cogs")) * F.col("cnt_q") * 100, inv_num))
+    cogs_p = F.col("cogs_p").cast("decimal(38,0)")
+    t_cents = F.when(inv_num != 0, round_div(cogs_p * F.col("cnt_q") * 100, inv_num))
     cls = F.when(
         F.col("m").isNotNull() & F.col("_sold_rows").isNotNull(),
         first_band([(t_cents >= bound, label) for bound, label in CLASS_BANDS], "Dead Stock"),
