@@ -9,7 +9,7 @@ the write itself, so no report is computed twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -77,20 +77,40 @@ def _summary(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "report string, row_count bigint")
 
 
+def write_report_pack(
+    reports: Mapping[str, DataFrame],
+    out_root: str,
+    as_of: date,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Store each report for ``as_of`` and return (report, row_count).
+
+    Parquet goes to ``<out_root>/<report>/as_of=<date>/``, a partition of one dataset per
+    report.  CSV goes to ``<out_root>/as_of=<date>/<report>/`` as one file with a header,
+    a folder per date ready to hand out; use it for small reports.
+    """
+    counts = {}
+    for name, df in reports.items():
+        if fmt == "csv":
+            folder = f"{dated_folder(out_root, as_of)}/{name}"
+            counts[name] = write_for_date(df, folder, fmt="csv", single_file=True)
+        else:
+            counts[name] = write_for_date(df, dated_folder(f"{out_root}/{name}", as_of))
+    spark = next(iter(reports.values())).sparkSession
+    return _summary(spark, counts)
+
+
 def run_reports(
     spark: SparkSession,
     tables: StoreTables,
     reports: dict[str, Report],
     out_root: str,
     as_of: date,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Run ``reports`` for ``as_of``, write each under its own folder and date, and return
+    """Run ``reports`` for ``as_of``, store each under that date, and return
     (report, row_count)."""
-    counts = {
-        name: write_for_date(make(tables, as_of), dated_folder(f"{out_root}/{name}", as_of))
-        for name, make in reports.items()
-    }
-    return _summary(spark, counts)
+    return write_report_pack({name: make(tables, as_of) for name, make in reports.items()}, out_root, as_of, fmt)
 
 
 def accuracy_script_run(spark: SparkSession, tables: StoreTables, out_root: str, as_of: date) -> DataFrame:
@@ -122,9 +142,4 @@ def reorder_script_run(spark: SparkSession, tables: StoreTables, out_root: str,
 def weekly_report_pack(spark: SparkSession, tables: StoreTables, out_root: str, as_of: date) -> DataFrame:
     """Write the accuracy pack as one CSV file with a header per report under
     ``<out_root>/as_of=<date>/<report>/``; the reports are a few rows each."""
-    pack = dated_folder(out_root, as_of)
-    counts = {
-        name: write_for_date(make(tables, as_of), f"{pack}/{name}", fmt="csv", single_file=True)
-        for name, make in WEEKLY_PACK_REPORTS.items()
-    }
-    return _summary(spark, counts)
+    return run_reports(spark, tables, WEEKLY_PACK_REPORTS, out_root, as_of, fmt="csv")

@@ -43,6 +43,11 @@ def read_stock_file(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return spark.read.schema(schemas.STOCK_FILE).parquet(path)
 
 
+def read_stock_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The stock file as CSV with a header; a malformed row fails the load."""
+    return read_stock_file(spark, path, "csv")
+
+
 def stock_file_load(spark: SparkSession, path: str, out_root: str, fmt: str = "parquet") -> DataFrame:
     """Load the stock file and write ``products``, ``stock_system`` and ``inventory`` under
     ``out_root``, each with one row per distinct stock-file row.  A rerun overwrites

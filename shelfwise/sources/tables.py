@@ -74,3 +74,12 @@ def inventory(stock: DataFrame) -> DataFrame:
         F.col("date_added").alias("last_restocked"),
         F.col("system_quantity").alias("units_in_stock"),
     )
+
+
+LAYOUTS = {"products": products, "stock_system": stock_system, "inventory": inventory}
+
+
+def conform_stock_file(raw: DataFrame, target: str) -> DataFrame:
+    """The distinct stock file in one of the report layouts: ``products``,
+    ``stock_system`` or ``inventory``."""
+    return LAYOUTS[target](distinct_stock(raw))
