@@ -183,7 +183,6 @@ def reorder_points(
             F.when(u != 0, round_div(stock100, u)).alias("days_of_stock_remaining"),
             status.alias("reorder_status"),
         )
-        .orderBy(F.asc_nulls_last("days_of_stock_remaining"), "sku_id")
     )
 
 
@@ -228,5 +227,4 @@ def replenishment_cadence(
             (F.col("_sc") / 100.0).alias("sold_share_pct"),
             ((F.col("_sc") - F.col("_rc")) / 100.0).alias("gap_pct"),
         )
-        .orderBy("weekday")
     )

@@ -70,5 +70,4 @@ def returns_seasonality(stock_returns: DataFrame, *, as_of: date) -> DataFrame:
                 2,
             ).alias("pct_above_mean"),
         )
-        .orderBy("month_of_year")
     )

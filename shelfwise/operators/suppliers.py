@@ -61,7 +61,6 @@ def supplier_delivery_variance(purchase_orders: DataFrame, *, as_of: date, days:
             ),
             F.round(F.col("_value"), 2).cast("double").alias("shortfall_value_gbp"),
         )
-        .orderBy(F.desc("shortfall_value_gbp"), "supplier_name")
     )
 
 

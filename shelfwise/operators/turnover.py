@@ -123,7 +123,6 @@ def sku_turnover(
             ),
             stock_class.alias("stock_classification"),
         )
-        .orderBy(F.desc_nulls_last("days_sales_inventory"), "sku_id")
     )
 
 
@@ -161,7 +160,6 @@ def sku_turnover_four_band(
             ),
             stock_class.alias("stock_classification"),
         )
-        .orderBy(F.desc_nulls_first("days_sales_inventory"), "sku_id")
     )
 
 
@@ -199,7 +197,6 @@ def category_turnover(
             "dead_stock_sku_count",
             F.col("_dead_value").cast("double").alias("dead_stock_value_gbp"),
         )
-        .orderBy(F.asc_nulls_last("avg_turnover_rate"), "category")
     )
 
 
@@ -250,7 +247,6 @@ def dead_stock(
         _dead_stock_rows(stock, till_sales, stock_snapshots, as_of, days)
         .withColumn("stock_value_gbp", F.col("_value").cast("double"))
         .select(*DEAD_STOCK_COLUMNS)
-        .orderBy(F.desc_nulls_last("days_since_last_sale"), "sku_id")
     )
 
 
@@ -438,5 +434,4 @@ def revenue_pareto(stock: DataFrame, till_sales: DataFrame, *, as_of: date, days
             round_ratio(pence(F.col("_revenue")) * 100, pence(total), 2).alias("revenue_share_pct"),
             round_ratio(pence(F.col("_cum")) * 100, pence(total), 2).alias("cumulative_share_pct"),
         )
-        .orderBy("quintile")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import accuracy, replenishment, shrinkage, suppliers, turnover
+from shelfwise.operators.ordering import in_report_order
 from shelfwise.sources.tables import StoreTables
 
 Report = Callable[[StoreTables, date], DataFrame]
@@ -47,11 +48,18 @@ SHRINKAGE_REPORTS: dict[str, Report] = {
         t.purchase_orders, as_of=d
     ),
 }
+# The pack is read by people, so each report is written in its reading order.
 WEEKLY_PACK_REPORTS: dict[str, Report] = {
     "store_accuracy_today": lambda t, d: accuracy.store_accuracy_today(t.stock, t.shelf_counts, as_of=d),
-    "daily_store_accuracy": ACCURACY_REPORTS["daily_store_accuracy"],
-    "category_accuracy": ACCURACY_REPORTS["category_accuracy"],
-    "weekly_accuracy_trend": ACCURACY_REPORTS["weekly_accuracy_trend"],
+    "daily_store_accuracy": lambda t, d: in_report_order(
+        ACCURACY_REPORTS["daily_store_accuracy"](t, d), "daily_store_accuracy"
+    ),
+    "category_accuracy": lambda t, d: in_report_order(
+        ACCURACY_REPORTS["category_accuracy"](t, d), "category_accuracy"
+    ),
+    "weekly_accuracy_trend": lambda t, d: in_report_order(
+        ACCURACY_REPORTS["weekly_accuracy_trend"](t, d), "weekly_accuracy_trend"
+    ),
 }
 
 

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from shelfwise.operators import accuracy, replenishment, shrinkage, stockouts, suppliers, turnover
+from shelfwise.operators.ordering import in_report_order
 from shelfwise.sources.checks import stock_data_checks
 from tests.helpers import AS_OF, d, frame, stock_rows
 
@@ -28,7 +29,7 @@ def counted(spark):
 
 def test_sku_count_variance_values_and_order(spark, counted):
     stock, counts = counted
-    rows = accuracy.sku_count_variance(stock, counts, as_of=AS_OF).collect()
+    rows = in_report_order(accuracy.sku_count_variance(stock, counts, as_of=AS_OF), "sku_count_variance").collect()
     assert [r.sku_id for r in rows] == ["S1", "S2", "S3", "S4", "S5", "S6", "S7", "S8"]
     assert [r.variance for r in rows] == [None, 57, 6, 5, -3, 2, 0, 0]
     assert [r.accuracy_pct for r in rows] == [None, 28.8, 72.7, 91.7, 120.0, 93.8, 100.0, None]
@@ -81,7 +82,9 @@ def test_weekly_trend_skips_weeks_without_counts(spark):
         + [("A", date(2026, 4, 6), 5, "x"), ("A", date(2026, 4, 7), 5, "x"),
            ("B", date(2026, 4, 8), 5, "x"), ("B", date(2026, 4, 9), 1, "x")],
     )
-    rows = accuracy.weekly_accuracy_trend(stock, counts, as_of=AS_OF).collect()
+    rows = in_report_order(
+        accuracy.weekly_accuracy_trend(stock, counts, as_of=AS_OF), "weekly_accuracy_trend"
+    ).collect()
     assert [tuple(r) for r in rows] == [
         (date(2026, 3, 23), 50.0, None, None),
         (date(2026, 4, 6), 75.0, 50.0, 25.0),
