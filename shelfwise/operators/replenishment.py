@@ -80,13 +80,12 @@ def _plan(stock: DataFrame, daily_sales: DataFrame, as_of: date, days: int, cove
         ],
         "OK",
     )
-    return cov.withColumns(
+    need = F.col("_need")
+    return cov.withColumn("_need", need_num).withColumns(
         {
             "reorder_status": status,
-            "suggested_reorder_qty": round_div(need_num, F.col("_c")),
-            "estimated_reorder_cost": round_ratio(
-                need_num * pence(F.col("unit_price")), F.col("_c") * 100, 2
-            ),
+            "suggested_reorder_qty": round_div(need, F.col("_c")),
+            "estimated_reorder_cost": round_ratio(need * pence(F.col("unit_price")), F.col("_c") * 100, 2),
         }
     )
 

@@ -105,24 +105,25 @@ def sku_turnover(
     mult = F.col("m") if fanout else F.lit(1)
     cogs_num = F.col("cogs_p") * mult * F.col("cnt_q")  # turnover = cogs_num / inv_num
     inv_num = F.col("inv_num")
-    t_cents = F.when(inv_num != 0, round_div(cogs_num * 100, inv_num))
+    # The rounded turnover is named once: the bands and the output refer to the column
+    # instead of repeating the whole expression.
+    with_t = base.withColumn("_t_cents", F.when(inv_num != 0, round_div(cogs_num * 100, inv_num)))
+    t_cents = F.col("_t_cents")
     stock_class = first_band(
         [(t_cents >= bound, label) for bound, label in CLASS_BANDS] + [(t_cents > 0, "Dead Stock")],
         "No Movement",
     )
-    return (
-        base.select(
-            "sku_id",
-            "product_name",
-            "category",
-            (F.col("units") * mult).alias("total_units_sold"),
-            round_ratio(inv_num, F.col("cnt_q") * 100, 2).alias("avg_inventory_value_gbp"),
-            (t_cents.cast("double") / 100.0).alias("turnover_rate"),
-            F.when(inv_num != 0, round_div(inv_num * 365, F.col("cnt_q") * F.col("cogs_p") * mult)).alias(
-                "days_sales_inventory"
-            ),
-            stock_class.alias("stock_classification"),
-        )
+    return with_t.select(
+        "sku_id",
+        "product_name",
+        "category",
+        (F.col("units") * mult).alias("total_units_sold"),
+        round_ratio(inv_num, F.col("cnt_q") * 100, 2).alias("avg_inventory_value_gbp"),
+        (t_cents.cast("double") / 100.0).alias("turnover_rate"),
+        F.when(inv_num != 0, round_div(inv_num * 365, F.col("cnt_q") * F.col("cogs_p") * mult)).alias(
+            "days_sales_inventory"
+        ),
+        stock_class.alias("stock_classification"),
     )
 
 
@@ -379,7 +380,10 @@ def turnover_class_mix(
     )
     inv_num = pence(F.col("unit_cost")) * F.col("sum_q")
     cogs_p = F.col("cogs_p").cast("decimal(38,0)")
-    t_cents = F.when(inv_num != 0, round_div(cogs_p * F.col("cnt_q") * 100, inv_num))
+    per_sku = per_sku.withColumn(
+        "_t_cents", F.when(inv_num != 0, round_div(cogs_p * F.col("cnt_q") * 100, inv_num))
+    )
+    t_cents = F.col("_t_cents")
     cls = F.when(
         F.col("m").isNotNull() & F.col("_sold_rows").isNotNull(),
         first_band([(t_cents >= bound, label) for bound, label in CLASS_BANDS], "Dead Stock"),
