@@ -250,3 +250,11 @@ def test_stock_data_checks_report_every_rule(spark):
     assert sorted((r.rule, r.violations) for r in clean) == sorted(
         (k, 0) for k in ("duplicate_sku", "orphan_sale", "bad_zone", "zone_category_mismatch")
     )
+
+
+def test_top_stockout_skus_ties(spark):
+    freq = spark.createDataFrame(
+        [("A", 3, 5), ("B", 3, 7), ("C", 1, 9), ("D", 3, 5), ("E", 2, 2), ("F", 1, 1), ("G", 1, 1)],
+        "sku_id string, episodes long, days_out long",
+    )
+    assert [r.sku_id for r in stockouts.top_stockout_skus(freq).collect()] == ["B", "A", "D", "E", "C"]

@@ -155,3 +155,44 @@ def test_staff_hours_equal_batch(spark, sf001, scratch_dir):
     assert str(got.schema["window_start"].dataType) == "TimestampNTZType()"
 
 
+
+
+def test_live_reorder_alerts_equal_a_brute_force_count(spark, sf001, scratch_dir):
+    from collections import defaultdict
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from shelfwise.sources.tables import StoreTables
+    from shelfwise.streaming.jobs import run_reorder_alerts
+
+    stock = StoreTables(spark, sf001).stock
+    got = {
+        r.sku_id: (r.units_recent, r.daily_velocity, r.reorder_point, r.alert)
+        for r in run_reorder_alerts(spark, sf001, stock, f"{scratch_dir}/c", f"{scratch_dir}/s").collect()
+    }
+    events = {}
+    for r in spark.read.parquet(f"{sf001}/sale_events.parquet").collect():
+        events.setdefault(r.event_id, r)
+    day = lambda ts: ts.astimezone(UTC).date()
+    newest = max(day(e.event_ts) for e in events.values()) + timedelta(days=1)
+    since = newest - timedelta(days=7)
+    units = defaultdict(int)
+    for e in events.values():
+        if day(e.event_ts) >= since:
+            units[e.sku_id] += e.units_sold
+    expected = {}
+    for s in stock.collect():
+        if s.sku_id not in units:
+            continue
+        vel = int((Decimal(units[s.sku_id] * 100) / 7).quantize(Decimal(1), ROUND_HALF_UP))
+        if s.system_quantity is None or s.lead_time_days is None:
+            continue
+        point100 = vel * s.lead_time_days
+        if s.system_quantity * 100 <= point100:
+            alert = "REORDER NOW"
+        elif s.system_quantity * 100 <= Decimal("1.5") * point100:
+            alert = "Reorder Soon"
+        else:
+            continue
+        point = int((Decimal(point100) / 100).quantize(Decimal(1), ROUND_HALF_UP))
+        expected[s.sku_id] = (units[s.sku_id], vel / 100, point, alert)
+    assert got == expected
