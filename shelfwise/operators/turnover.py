@@ -6,9 +6,10 @@ Both facts are reduced to one row per SKU before any join, which keeps a hot
 SKU to one partial row per task and makes the joins SKU-sized.  ``inv`` is
 carried as the exact fraction ``unit_cost_pence * sum(qty) / count(qty)``.
 
-The ``fanout`` variants reproduce the numbers of the original report, which
-joined sales to snapshots on the SKU alone and so multiplied sales by the
-number of snapshot rows ``m``.
+The ``fanout`` variants give the figures of a report that joins sales to snapshots on
+the SKU alone: every sales line meets every snapshot row, so sales are multiplied by the
+number of snapshot rows ``m`` while the mean inventory is unchanged.  They are kept for
+comparison with figures produced that way.
 """
 
 from __future__ import annotations

@@ -21,6 +21,7 @@ HEADER = (
 
 
 def test_stock_csv_round_trip_and_failfast(spark, scratch_dir):
+    # Stock rows made up for the test, with padded names and empty fields.
     good = f"{scratch_dir}/good.csv"
     with open(good, "w") as f:
         f.write(HEADER)
@@ -29,6 +30,7 @@ def test_stock_csv_round_trip_and_failfast(spark, scratch_dir):
     rows = read_stock_file(spark, good, "csv").collect()
     assert rows[0].product_name == " Lamp " and str(rows[0].unit_cost) == "24.99"
     assert rows[1].location is None and rows[1].lead_time_days is None and rows[1].system_quantity == 0
+    # A deliberately malformed row, made up for the test: the price is not a number.
     bad = f"{scratch_dir}/bad.csv"
     with open(bad, "w") as f:
         f.write(HEADER)

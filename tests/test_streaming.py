@@ -121,7 +121,9 @@ def test_open_stockouts_depend_only_on_the_set_of_rows(spark, scratch_dir):
 
     src = f"{scratch_dir}/src"
     os.makedirs(src)
-    d = lambda n: date(2026, 6, 1) + timedelta(days=n)
+    def d(n):
+        return date(2026, 6, 1) + timedelta(days=n)
+
     rows = [("A", d(0), 0), ("A", d(1), 5), ("A", d(2), 0), ("A", d(3), 0), ("A", d(4), 0),
             ("B", d(0), 0), ("B", d(1), 0), ("B", d(2), None), ("B", d(3), 0),
             ("C", d(0), 0), ("C", d(1), 3)]
@@ -172,7 +174,9 @@ def test_live_reorder_alerts_equal_a_brute_force_count(spark, sf001, scratch_dir
     events = {}
     for r in spark.read.parquet(f"{sf001}/sale_events.parquet").collect():
         events.setdefault(r.event_id, r)
-    day = lambda ts: ts.astimezone(UTC).date()
+    def day(ts):
+        return ts.astimezone(UTC).date()
+
     newest = max(day(e.event_ts) for e in events.values()) + timedelta(days=1)
     since = newest - timedelta(days=7)
     units = defaultdict(int)
