@@ -86,7 +86,8 @@ def run_count_variance(
     shelf = read_table_stream(
         spark, folder, "shelf_counts", file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
     )
-    run_until_caught_up(counts.count_variance(shelf, stock), checkpoint, output_mode="append", path=sink)
+    book = counts.book_quantities(stock)
+    run_until_caught_up(counts.count_variance(shelf, book), checkpoint, output_mode="append", path=sink)
     return spark.read.schema(COUNT_VARIANCE_SCHEMA).parquet(sink)
 
 
