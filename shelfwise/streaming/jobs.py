@@ -39,6 +39,7 @@ def run_sales_velocity(
     *,
     window: str = "1 day",
     lateness: str = "2 days",
+    slide: str | None = None,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> DataFrame:
@@ -47,7 +48,10 @@ def run_sales_velocity(
     )
     log = Changelog(sink)
     run_until_caught_up(
-        sales.sales_velocity(events, window, lateness), checkpoint, output_mode="update", foreach_batch=log
+        sales.sales_velocity(events, window, lateness, slide),
+        checkpoint,
+        output_mode="update",
+        foreach_batch=log,
     )
     return log.latest(spark, VELOCITY_SCHEMA, ["sku_id", "window_start"])
 

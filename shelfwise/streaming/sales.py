@@ -16,11 +16,15 @@ def deduplicated_events(events: DataFrame, lateness: str) -> DataFrame:
     return events.withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["event_id"])
 
 
-def windowed_units(events: DataFrame, key: str, window: str, lateness: str) -> DataFrame:
-    """Units and distinct events per ``key`` and tumbling event-time window."""
+def windowed_units(
+    events: DataFrame, key: str, window: str, lateness: str, slide: str | None = None
+) -> DataFrame:
+    """Units and distinct events per ``key`` and event-time window: tumbling, or sliding
+    every ``slide`` when given (each event then counts in every window that covers it)."""
+    win = F.window("event_ts", window, slide) if slide else F.window("event_ts", window)
     return (
         deduplicated_events(events, lateness)
-        .groupBy(key, F.window("event_ts", window))
+        .groupBy(key, win)
         .agg(F.sum("units_sold").cast("long").alias("units"), F.count(F.lit(1)).alias("events"))
         .select(
             key,
@@ -32,9 +36,11 @@ def windowed_units(events: DataFrame, key: str, window: str, lateness: str) -> D
     )
 
 
-def sales_velocity(events: DataFrame, window: str = "1 day", lateness: str = "2 days") -> DataFrame:
-    """Units sold per SKU in daily (by default) event-time windows."""
-    return windowed_units(events, "sku_id", window, lateness)
+def sales_velocity(
+    events: DataFrame, window: str = "1 day", lateness: str = "2 days", slide: str | None = None
+) -> DataFrame:
+    """Units sold per SKU in daily (by default) event-time windows, optionally sliding."""
+    return windowed_units(events, "sku_id", window, lateness, slide)
 
 
 def store_hourly_sales(events: DataFrame, window: str = "1 hour", lateness: str = "6 hours") -> DataFrame:

@@ -200,3 +200,16 @@ def test_live_reorder_alerts_equal_a_brute_force_count(spark, sf001, scratch_dir
         point = int((Decimal(point100) / 100).quantize(Decimal(1), ROUND_HALF_UP))
         expected[s.sku_id] = (units[s.sku_id], vel / 100, point, alert)
     assert got == expected
+
+
+def test_sliding_velocity_windows_equal_batch(spark, sf001, scratch_dir):
+    got = run_sales_velocity(
+        spark, sf001, f"{scratch_dir}/c", f"{scratch_dir}/s", window="2 days", slide="1 day"
+    )
+    events = spark.read.parquet(f"{sf001}/sale_events.parquet").dropDuplicates(["event_id"])
+    exact = events.groupBy("sku_id", F.window("event_ts", "2 days", "1 day")).agg(
+        F.sum("units_sold").alias("units"), F.count(F.lit(1)).alias("events")
+    ).select("sku_id", F.col("window.start"), "units", "events")
+    assert sorted(map(tuple, got.select("sku_id", "window_start", "units", "events").collect())) == sorted(
+        map(tuple, exact.collect())
+    )
