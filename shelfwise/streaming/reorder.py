@@ -22,7 +22,7 @@ def reorder_alerts_view(
     daily_units: DataFrame, stock: DataFrame, *, lookback_days: int = 7, soon_factor: float = 1.5
 ) -> DataFrame:
     newest = daily_units.select(F.max("window_end")).scalar()
-    since = newest - F.make_interval(days=F.lit(lookback_days))
+    since = newest - F.make_dt_interval(days=F.lit(lookback_days))  # exact, no time zone
     recent = (
         daily_units.where(F.col("window_start") >= since)
         .groupBy("sku_id")

@@ -69,3 +69,27 @@ def test_pareto_quintiles_cover_all_revenue(spark, sf001):
     assert sum(r.skus for r in out) == t.stock.count()
     assert out[-1].cumulative_share_pct == 100.0
     assert [r.revenue_gbp for r in out] == sorted((r.revenue_gbp for r in out), reverse=True)
+
+
+def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, sf001):
+    from shelfwise.plans import jobs
+
+    names = ["staff_productivity", "daily_store_accuracy", "reorder_plan", "stockout_pattern", "sku_turnover"]
+
+    def snapshot():
+        out = {}
+        for name in names:
+            df = getattr(jobs, name)(spark, sf001)
+            cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+            out[name] = rows(df.select(cols))
+        return out
+
+    before = snapshot()
+    tz, ansi = spark.conf.get("spark.sql.session.timeZone"), spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        assert snapshot() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
