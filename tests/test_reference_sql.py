@@ -5,6 +5,7 @@ import pytest
 
 from shelfwise.operators.sql import reference_sql, reference_sql_names
 from shelfwise.plans import jobs
+from shelfwise.streaming import jobs as live
 from tests.compare import assert_same_rows, duckdb_rows
 
 
@@ -12,7 +13,8 @@ from tests.compare import assert_same_rows, duckdb_rows
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_report_matches_reference_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
-    df = getattr(jobs, name)(spark, root)
+    job = getattr(jobs, name, None) or getattr(live, name)
+    df = job(spark, root)
     expected = duckdb_rows(root, reference_sql(name))
     assert [f.name for f in df.schema.fields] == list(df.columns)
     assert_same_rows(df.collect(), expected)
