@@ -1,6 +1,7 @@
 """Hand-computed cases: band edges, NULL paths and the semantics each report keeps."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -93,7 +94,7 @@ def test_weekly_trend_skips_weeks_without_counts(spark):
 
 def _turnover_inputs(spark, sales, snaps, sale_cost=2.0):
     stock = frame(spark, "stock_file", stock_rows([("T", 1, 2.00)]))
-    till = frame(spark, "till_sales", [("T", d(-1), q, __import__("decimal").Decimal(str(sale_cost)), "ST001") for q in sales])
+    till = frame(spark, "till_sales", [("T", d(-1), q, Decimal(str(sale_cost)), "ST001") for q in sales])
     snapshots = frame(spark, "stock_snapshots", [("T", d(-i), q) for i, q in enumerate(snaps)])
     return stock, till, snapshots
 
@@ -192,8 +193,8 @@ def test_supplier_offsetting_deliveries_are_not_listed(spark):
     po = frame(
         spark,
         "purchase_orders",
-        [(1, 1, "Acme", "A", d(-9), d(-2), 10, 8, __import__("decimal").Decimal("1.00")),
-         (1, 2, "Acme", "B", d(-9), d(-2), 10, 12, __import__("decimal").Decimal("1.00"))],
+        [(1, 1, "Acme", "A", d(-9), d(-2), 10, 8, Decimal("1.00")),
+         (1, 2, "Acme", "B", d(-9), d(-2), 10, 12, Decimal("1.00"))],
     )
     assert suppliers.supplier_delivery_variance(po, as_of=AS_OF).count() == 0
     fill = suppliers.supplier_fill_rate(po, as_of=AS_OF).collect()[0]

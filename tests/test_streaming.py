@@ -213,3 +213,20 @@ def test_sliding_velocity_windows_equal_batch(spark, sf001, scratch_dir):
     assert sorted(map(tuple, got.select("sku_id", "window_start", "units", "events").collect())) == sorted(
         map(tuple, exact.collect())
     )
+
+
+def test_changelog_compaction_keeps_the_latest_rows_and_prunes_old_batches(spark, scratch_dir):
+    from shelfwise.streaming.sinks import Changelog
+
+    schema = "k STRING, v BIGINT"
+    log = Changelog(f"{scratch_dir}/log")
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)]]):
+        log(spark.createDataFrame(rows, schema), batch_id)
+    assert log.compact(spark, schema, ["k"]) == 2
+    log(spark.createDataFrame([("b", 7)], schema), 3)
+    assert sorted(map(tuple, log.latest(spark, schema, ["k"]).collect())) == [("a", 2), ("b", 7), ("c", 5)]
+    plan = log.latest(spark, schema, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan and "(batch#" in plan
+    # A second compaction starts from the first snapshot.
+    assert log.compact(spark, schema, ["k"]) == 3
+    assert sorted(map(tuple, log.latest(spark, schema, ["k"]).collect())) == [("a", 2), ("b", 7), ("c", 5)]
