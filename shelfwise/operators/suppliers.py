@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions import in_last_days, pence, round_div, round_ratio
+from shelfwise.functions import in_last_days, round_ratio
 
 def _shortfall():
     """Ordered minus received units."""

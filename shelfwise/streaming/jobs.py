@@ -14,7 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.settings import checkpoint_root, output_root
-from shelfwise.sources import schemas
 from shelfwise.sources.tables import StoreTables
 from shelfwise.streaming import counts, reorder, sales, staff, stockouts
 from shelfwise.streaming.sinks import Changelog, run_until_caught_up
