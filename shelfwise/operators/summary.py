@@ -32,29 +32,37 @@ def category_health_summary(
     shr = shrinkage.category_shrinkage(period_counts, stock, as_of=as_of).select(
         "category", "shrinkage_rate_pct"
     )
-    turn = turnover.category_turnover(stock, till_sales, stock_snapshots, as_of=as_of).select(
-        "category", "avg_turnover_rate"
+    # Turnover and dead stock come from one aggregation over one scan of till lines and
+    # one of snapshots up to as_of, instead of a scan per report.
+    days = 90
+    history = turnover.stock_history_per_sku(
+        stock, till_sales, stock_snapshots, as_of=as_of, days=days
+    )
+    member = (F.col("_sold_rows") > 0) & (F.col("m") > 0)
+    not_sold_lately = F.col("last_sale").isNull() | (
+        F.col("last_sale") < F.date_sub(F.lit(as_of), days)
+    )
+    dead_rows = F.when((F.col("in_stock_today") > 0) & not_sold_lately, F.col("in_stock_today"))
+    turn_dead = (
+        turnover.category_turnover_rows(history, member)
+        .groupBy("category")
+        .agg(*turnover.category_turnover_aggregates(), F.sum(dead_rows).alias("dead_stock_rows"))
+        .select("category", turnover.avg_turnover_rate(), "dead_stock_rows")
     )
     eps = (
-        stockouts.stockout_episodes(stock_snapshots, as_of=as_of)
+        stockouts.stockout_episodes(stock_snapshots, as_of=as_of, days=days)
         .groupBy("sku_id")
         .agg(F.count(F.lit(1)).alias("_n"))
         .join(stock.select("sku_id", "category"), "sku_id")
         .groupBy("category")
         .agg(F.sum("_n").alias("stockout_episodes"))
     )
-    dead = (
-        turnover.dead_stock(stock, till_sales, stock_snapshots, as_of=as_of)
-        .groupBy("category")
-        .agg(F.count(F.lit(1)).alias("dead_stock_rows"))
-    )
     zero = F.lit(0).cast("long")
     return (
         cats.join(acc, "category", "left")
         .join(shr, "category", "left")
-        .join(turn, "category", "left")
+        .join(turn_dead, "category", "left")
         .join(eps, "category", "left")
-        .join(dead, "category", "left")
         .select(
             "category",
             "skus",

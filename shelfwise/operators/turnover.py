@@ -173,35 +173,105 @@ def category_turnover(
     base = _turnover_base(
         stock, till_sales, stock_snapshots, as_of, days, on_or_before("snapshot_date", as_of)
     )
+    return category_turnover_from(base)
+
+
+def category_turnover_rows(per_sku: DataFrame, member: Column | None = None) -> DataFrame:
+    """Per-SKU inputs of the category turnover figures: ``_member`` (the SKU sold in the
+    window and has snapshots), ``t6`` (turnover rounded to 6 places, as an integer of
+    millionths) and ``latest_value``.  ``per_sku`` holds ``category``, ``unit_cost``,
+    ``cogs_p``, ``cnt_q``, ``inv_num`` and ``latest``."""
+    is_member = member if member is not None else F.lit(True)
     t6 = F.when(
-        F.col("inv_num") != 0,
+        is_member & (F.col("inv_num") != 0),
         round_div(F.col("cogs_p") * F.col("cnt_q") * 1_000_000, F.col("inv_num")),
     )
-    per_sku = base.select(
-        "category",
-        t6.alias("t6"),
-        (F.col("latest.qty") * F.col("unit_cost")).alias("latest_value"),
+    return per_sku.withColumns(
+        {
+            "_member": is_member,
+            "t6": t6,
+            "latest_value": F.when(is_member, F.col("latest.qty") * F.col("unit_cost")),
+        }
     )
+
+
+def category_turnover_aggregates() -> list[Column]:
+    """The aggregates behind the category turnover figures, over ``category_turnover_rows``."""
     dead = F.col("t6") < 1_000_000
+    return [
+        F.count_if("_member").alias("total_skus"),
+        F.sum("t6").alias("_t_sum"),
+        F.count("t6").alias("_t_n"),
+        F.count_if(dead).alias("dead_stock_sku_count"),
+        F.sum(F.when(dead, F.col("latest_value"))).alias("_dead_value"),
+    ]
+
+
+def avg_turnover_rate() -> Column:
+    return round_ratio(F.col("_t_sum"), F.col("_t_n") * 10_000, 2).alias("avg_turnover_rate")
+
+
+def category_turnover_from(per_sku: DataFrame) -> DataFrame:
+    """The category turnover figures from per-SKU rows of SKUs that sold in the window and
+    have snapshots (see ``category_turnover_rows``)."""
     return (
-        per_sku.groupBy("category")
-        .agg(
-            F.count(F.lit(1)).alias("total_skus"),
-            F.sum("t6").alias("_t_sum"),
-            F.count("t6").alias("_t_n"),
-            F.count_if(dead).alias("dead_stock_sku_count"),
-            F.sum(F.when(dead, F.col("latest_value"))).alias("_dead_value"),
-        )
+        category_turnover_rows(per_sku)
+        .groupBy("category")
+        .agg(*category_turnover_aggregates())
         .select(
             "category",
             "total_skus",
-            round_ratio(F.col("_t_sum"), F.col("_t_n") * 10_000, 2).alias("avg_turnover_rate"),
+            avg_turnover_rate(),
             "dead_stock_sku_count",
             F.col("_dead_value").cast("double").alias("dead_stock_value_gbp"),
         )
     )
 
 
+def stock_history_per_sku(
+    stock: DataFrame, till_sales: DataFrame, stock_snapshots: DataFrame, *, as_of: date, days: int
+) -> DataFrame:
+    """One scan of each fact up to ``as_of``, per stock SKU: till units, cost in pence and
+    rows of the last ``days`` plus the last sale date; snapshot sums, counts and latest
+    known quantity; and the rows in stock on ``as_of``.  Reports that need several of these
+    read the facts once instead of once per report."""
+    in_window = in_last_days("sale_date", as_of, days)
+    line_pence = F.col("quantity_sold").cast("long") * (F.col("unit_cost") * 100).cast("long")
+    till = (
+        till_sales.where(on_or_before("sale_date", as_of))
+        .groupBy("sku_id")
+        .agg(
+            F.sum(F.when(in_window, F.col("quantity_sold"))).alias("units"),
+            F.sum(F.when(in_window, line_pence)).alias("cogs_p"),
+            F.count_if(in_window).alias("_sold_rows"),
+            F.max("sale_date").alias("last_sale"),
+        )
+    )
+    q = F.col("quantity_on_hand")
+    snaps = (
+        stock_snapshots.where(on_or_before("snapshot_date", as_of))
+        .groupBy("sku_id")
+        .agg(
+            F.sum(q).alias("sum_q"),
+            F.count(q).alias("cnt_q"),
+            F.count(F.lit(1)).alias("m"),
+            F.max(F.when(q.isNotNull(), F.struct("snapshot_date", q.alias("qty")))).alias("latest"),
+            F.count_if((F.col("snapshot_date") == F.lit(as_of)) & (q > 0)).alias("in_stock_today"),
+        )
+    )
+    return (
+        stock.select("sku_id", "category", "unit_cost")
+        .join(till, "sku_id", "left")
+        .join(snaps, "sku_id", "left")
+        .withColumns(
+            {
+                "cogs_p": F.col("cogs_p").cast("decimal(38,0)"),
+                "inv_num": pence(F.col("unit_cost")) * F.col("sum_q"),
+            }
+        )
+    )
+
+
 def _dead_stock_rows(stock, till_sales, stock_snapshots, as_of, days) -> DataFrame:
     last_sale = (
         till_sales.where(on_or_before("sale_date", as_of))
