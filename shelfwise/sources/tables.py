@@ -18,15 +18,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """One store table from a catalog database, cast to its declared schema (a column the
+    table lacks fails the read)."""
+    table = spark.table(f"{database}.{name}")
+    return table.select(
+        *[F.col(c).cast(t).alias(c) for c, t in schemas.columns(schemas.TABLES[name]).items()]
+    )
+
+
 class StoreTables:
-    """Lazy access to the tables of one folder: ``StoreTables(spark, root).till_sales``."""
+    """Lazy access to the store tables of one folder, ``StoreTables(spark, root)``, or of
+    one catalog database, ``StoreTables(spark, database="store")``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None, *, database: str | None = None):
+        if (root is None) == (database is None):
+            raise ValueError("give either a folder or a database")
         self.spark = spark
         self.root = root
+        self.database = database
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
+            if self.database is not None:
+                return catalog_table(self.spark, self.database, name)
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
 

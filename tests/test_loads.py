@@ -137,3 +137,18 @@ def test_weekly_pack_writes_csv_with_header(spark, sf001, scratch_dir):
     back = spark.read.option("header", True).csv(f"{scratch_dir}/as_of=2026-06-15/store_accuracy_today")
     assert back.count() == counts["store_accuracy_today"] == 1
     assert back.select(F.col("total_skus").cast("long")).first()[0] > 0
+
+
+def test_tables_from_a_catalog_database_give_the_same_report(spark, sf001):
+    from shelfwise.operators import replenishment
+    from shelfwise.settings import DEFAULT_AS_OF
+
+    folder = StoreTables(spark, sf001)
+    for name in ("stock_file", "daily_sales"):
+        getattr(folder, name).createOrReplaceGlobalTempView(name)
+    catalog = StoreTables(spark, database="global_temp")
+    a = replenishment.reorder_plan(folder.stock, folder.daily_sales, as_of=DEFAULT_AS_OF)
+    b = replenishment.reorder_plan(catalog.stock, catalog.daily_sales, as_of=DEFAULT_AS_OF)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    with pytest.raises(ValueError):
+        StoreTables(spark)
