@@ -29,14 +29,15 @@ def pence(money: Column) -> Column:
 def round_div(num: Column, den: Column) -> Column:
     """``num / den`` rounded half away from zero to a whole number (bigint).
 
-    ``floor((2|n| + |d|) / 2|d|)`` with the sign of ``n/d``; the floor is taken
-    as ``(a - a mod b) / b``, which is an exact integer quotient.
+    ``floor((2|n| + |d|) / 2|d|)`` with the sign of ``n/d``.  The floor is SQL's
+    integral division ``div``, exact on decimals (both operands are non-negative, so
+    truncation and floor agree).
     """
     n = _int(num)
     d = _int(den)
     a = F.abs(n) * 2 + F.abs(d)
     b = F.abs(d) * 2
-    q = ((a - F.pmod(a, b)) / b).cast("long")
+    q = F.call_function("div", a, b)
     negative = (n < 0) != (d < 0)
     return F.when(d != 0, F.when(negative, -q).otherwise(q))
 
