@@ -134,6 +134,7 @@ def near_duplicates(
     width: int = 5,
     size: int = 64,
     recall: float = 0.999,
+    least_gain: float = 0.01,
 ) -> DataFrame:
     """(id, group_id, n_links) for every document that has an id.
 
@@ -141,7 +142,9 @@ def near_duplicates(
     weighted Jaccard similarity of ``threshold`` or more over lower-cased ``width``-word shingles;
     a document without such links is its own group.  ``n_links`` counts the verified links to
     other texts and the copies of the same words under other ids.  Null, empty and blank texts
-    are never alike.  Ids must be integers; rows that share one count as one document.  Other
+    are never alike.  In groups of very many loosely similar documents, one whose only close
+    relatives are few among them may stay apart; a smaller ``least_gain`` searches longer for those.
+    Ids must be integers; rows that share one count as one document.  Other
     columns of ``docs`` are ignored.
     """
     bands, rows = bands_for(threshold, size, recall)
@@ -168,12 +171,12 @@ def near_duplicates(
     )
     members = stored(buckets.join(shared, "key").select("id", "key", "low"), "members")
     bags = stored(
-        docs.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
+        docs.join(members.select("id").distinct().hint("merge"), "id", "left_semi").mapInArrow(
             _bags("id", "text", width), "id long, bag binary"
         ).dropDuplicates(["id"]),
         "bags",
     )
-    links = _linked(members, bags, threshold)
+    links = _linked(members, bags, threshold, least_gain)
     groups = connected_components(links.select("a", "b").union(copies))
     degree = (
         links.select("a", "b").union(links.select("b", "a")).union(copies).union(copies.select("first_id", "id"))
@@ -185,44 +188,41 @@ def near_duplicates(
     )
 
 
-def _linked(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """Verified links (a, b, similarity) within buckets, found in passes.
+def _linked(members: DataFrame, bags: DataFrame, threshold: float, least_gain: float) -> DataFrame:
+    """Verified links (a, b) within buckets, found in passes.
 
-    A pass compares each member with one leader per bucket.  The next one looks only at buckets
-    whose members are still in different groups, with a new leader from each side, and the passes
-    end when one finds no link.
+    The first pass compares each member with the least id of its buckets.  Later ones look only at
+    members that are in another group than a leader drawn anew for each bucket, and the passes end
+    with one that adds no more than ``least_gain`` of all links found.
     """
     pairs = members.where("id <> low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
-    links, tried, turn = None, None, 0
+    links, turn, total = None, 0, 0
     while True:
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        scored = stored(
-            pairs.join(bags.select(F.col("id").alias("a"), F.col("bag").alias("left")), "a")
-            .join(bags.select(F.col("id").alias("b"), F.col("bag").alias("right")), "b")
-            .mapInArrow(overlaps, "a long, b long, similarity double"),
-            "scored",
-        ).where(F.col("similarity") >= threshold)
-        new = not scored.isEmpty()
-        links = scored if links is None else links.union(scored)
-        tried = pairs if tried is None else tried.union(pairs)
-        if not new:
+        # Pairs and candidates follow the data's size, so neither side may be broadcast.
+        found = stored(
+            pairs.join(bags.select(F.col("id").alias("a"), F.col("bag").alias("left")).hint("merge"), "a")
+            .join(bags.select(F.col("id").alias("b"), F.col("bag").alias("right")).hint("merge"), "b")
+            .mapInArrow(overlaps, "a long, b long, similarity double")
+            .where(F.col("similarity") >= threshold).select("a", "b"),
+            "linked",
+        )
+        links = found if links is None else links.union(found)
+        new = found.count()
+        total += new
+        if new <= least_gain * total:
             return links
+        groups = connected_components(links)
         turn += 1
-        groups = connected_components(links.select("a", "b"))
         placed = members.join(groups, F.col("id") == F.col("node"), "left").select(
             "key", "id", F.coalesce("component", "id").alias("group")
         )
-        order = F.xxhash64("id", F.lit(turn))
-        ends = placed.groupBy("key").agg(
-            F.min(F.struct("group", order.alias("o"), "id")).alias("low"),
-            F.max(F.struct("group", order.alias("o"), "id")).alias("high"),
-        ).where("low.group < high.group")
-        met = placed.join(ends, "key")
-        pairs = (
-            met.where("group <> low.group").select(F.col("id").alias("a"), F.col("low.id").alias("b"))
-            .union(met.where("group <> high.group").select(F.col("id").alias("a"), F.col("high.id").alias("b")))
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        )
+        drawn = placed.groupBy("key").agg(
+            F.min_by(F.struct("id", "group"), F.xxhash64("id", "key", F.lit(turn))).alias("leader"),
+            F.min("group").alias("low"), F.max("group").alias("high"),
+        ).where("low < high")
+        pairs = placed.join(drawn, "key").where("group <> leader.group").select(
+            F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b")
+        ).distinct()
 
 
 def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
