@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from .storage import stored
 from .words import in_parts
@@ -23,30 +27,58 @@ from .words import in_parts
 PIECE = "struct<doc_id:long,piece:int,start:long,length:long,ids_crc32:long,offset:long>"
 SEQUENCE = f"length long, pieces array<{PIECE}>"
 FIELDS = ("doc_id", "piece", "start", "length", "ids_crc32", "offset")
-KEPT = 400_000  # encoded words a worker remembers before it starts anew
+KEPT = 1_000_000  # encoded words a worker remembers before it starts anew
 AT_ONCE = 100_000  # pieces or sequences that one task packs together
 
 
 class WordEncoder:
-    """Token ids of texts under a tokenizer whose tokens never span ASCII white space, so that each
-    distinct word needs encoding only once.  Ids are little-endian unsigned 32-bit numbers."""
+    """Token ids of texts under a tokenizer that lower-cases, and whose tokens never span ASCII white
+    space nor mix letters with marks, so that each distinct word needs encoding only once.
 
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+    Ids are little-endian unsigned 32-bit numbers.  Words of plain Latin letters go straight to the
+    tokenizer's model; all others take its whole way.
+    """
+
+    LETTERS = re.compile("[a-zß-öø-ÿ]+")  # lower-case letters that normalisation leaves alone
 
+    def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.whole = Tokenizer.from_file(tokenizer_file)
+        self.plain = Tokenizer(self.whole.model)
+        to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.as_bytes = {c: to_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
+        self.marks = {mark: self._ids(self.whole, [mark])[0] for mark in (".", ",")}
         self.known: dict[bytes, bytes] = {}
 
+    @staticmethod
+    def _ids(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", one.ids).tobytes() for one in found]
+
+    def _learn(self, words: set[bytes]) -> None:
+        plain, ends, other = [], [], []
+        for word in words:
+            text = word.decode()
+            mark = text[-1] if text[-1] in self.marks else ""
+            core = text[:-1] if mark else text
+            if self.LETTERS.fullmatch(core):
+                plain.append(core.translate(self.as_bytes))
+                ends.append((word, self.marks.get(mark, b"")))
+            else:
+                other.append(word)
+        for (word, end), ids in zip(ends, self._ids(self.plain, plain), strict=True):
+            self.known[word] = ids + end
+        self.known.update(zip(other, self._ids(self.whole, [w.decode() for w in other]), strict=True))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        words = [text.encode().split() if text else [] for text in texts]
+        words = []
+        for text in texts:
+            data = text.encode() if text else b""
+            # Special tokens are told from ordinary text by their case.
+            words.append((data if b"<|" in data else data.lower()).split())
         if len(self.known) > KEPT:
             self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update(
-            (word, np.array(found.ids, "<u4").tobytes()) for word, found in zip(new, encoded, strict=True)
-        )
+        self._learn(set().union(*words).difference(self.known))
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
