@@ -11,9 +11,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import in_last_days, round_ratio
+from shelfwise.functions import in_last_days, on_or_before, round_ratio
 
 def _shortfall():
     """Ordered minus received units."""
@@ -125,6 +126,37 @@ def supplier_lead_time(
     )
 
 
+def supplier_lead_time_trend(purchase_orders: DataFrame, stock: DataFrame, *, as_of: date) -> DataFrame:
+    """Per supplier and month of delivery: mean days from order to delivery and the share of lines
+    slower than the SKU's stated lead time, with the change from the supplier's month before."""
+    delivered = purchase_orders.where(on_or_before("delivery_date", as_of)).groupBy(
+        "supplier_name", F.trunc("delivery_date", "month").alias("month"), "sku_id",
+        F.datediff("delivery_date", "order_date").alias("d"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    lead, n = F.col("lead_time_days"), F.col("n")
+    months = (
+        delivered.join(stock.select("sku_id", "lead_time_days"), "sku_id", "left")
+        .groupBy("supplier_name", "month")
+        .agg(
+            F.sum("n").alias("lines"),
+            F.sum(n * F.col("d")).alias("_days"),
+            F.sum(F.when(lead.isNotNull(), n).otherwise(0)).alias("_known"),
+            F.sum(F.when(F.col("d") > lead, n).otherwise(0)).alias("_late"),
+        )
+        .select(
+            "supplier_name", "month", "lines",
+            round_ratio(F.col("_days"), F.col("lines"), 2).alias("mean_days"),
+            round_ratio(F.col("_late") * 100, F.col("_known"), 2).alias("late_share_pct"),
+        )
+    )
+    before = Window.partitionBy("supplier_name").orderBy("month")
+    return months.select(
+        "*",
+        F.round(F.col("mean_days") - F.lag("mean_days").over(before), 2).alias("change_days"),
+        F.round(F.col("late_share_pct") - F.lag("late_share_pct").over(before), 2).alias("change_late_pct"),
+    )
+
+
 def supplier_scorecard(
     purchase_orders: DataFrame, stock: DataFrame, *, as_of: date, days: int = 90
 ) -> DataFrame:

@@ -208,7 +208,7 @@ def category_turnover_aggregates() -> list[Column]:
 
 
 def avg_turnover_rate() -> Column:
-    return round_ratio(F.col("_t_sum"), F.col("_t_n") * 10_000, 2).alias("avg_turnover_rate")
+    return round_ratio(F.col("_t_sum"), F.col("_t_n") * 1_000_000, 2).alias("avg_turnover_rate")
 
 
 def category_turnover_from(per_sku: DataFrame) -> DataFrame:
@@ -396,8 +396,20 @@ def dead_stock_recovery(
     low: float = 0.30,
     high: float = 0.40,
 ) -> DataFrame:
-    """Capital tied up in dead stock per category and what a clearance could recover."""
-    rows = _dead_stock_rows(stock, till_sales, stock_snapshots, as_of, days)
+    """Capital tied up in dead stock per category and what a clearance could recover.
+
+    Only the tills of the last ``days`` are read: a SKU without a line there is dead stock.
+    """
+    sold = till_sales.where(in_last_days("sale_date", as_of, days)).select("sku_id").distinct()
+    in_stock = stock_snapshots.where(
+        (F.col("snapshot_date") == F.lit(as_of)) & (F.col("quantity_on_hand") > 0)
+    ).select("sku_id", "quantity_on_hand")
+    rows = (
+        stock.select("sku_id", "category", "unit_cost")
+        .join(in_stock, "sku_id")
+        .join(sold, "sku_id", "left_anti")
+        .withColumn("_value", F.col("quantity_on_hand") * F.col("unit_cost"))
+    )
     capital = F.col("capital")
     return (
         rows.groupBy("category")

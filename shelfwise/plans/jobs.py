@@ -223,6 +223,11 @@ def supplier_lead_time(spark: SparkSession, root: str) -> DataFrame:
     return suppliers.supplier_lead_time(t.purchase_orders, t.stock, as_of=d)
 
 
+def supplier_lead_time_trend(spark: SparkSession, root: str) -> DataFrame:
+    t, d = _ctx(spark, root)
+    return suppliers.supplier_lead_time_trend(t.purchase_orders, t.stock, as_of=d)
+
+
 def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
     t, d = _ctx(spark, root)
     return suppliers.supplier_scorecard(t.purchase_orders, t.stock, as_of=d)

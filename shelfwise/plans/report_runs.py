@@ -67,12 +67,10 @@ def dated_folder(root: str, as_of: date) -> str:
     return f"{root.rstrip('/')}/as_of={as_of.isoformat()}"
 
 
-def write_for_date(df: DataFrame, folder: str, fmt: str = "parquet", single_file: bool = False) -> int:
+def write_for_date(df: DataFrame, folder: str, fmt: str = "parquet") -> int:
     """Overwrite ``folder`` with ``df`` and return the number of rows written."""
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if single_file:
-        observed = observed.coalesce(1)
     writer = observed.write.mode("overwrite")
     if fmt == "csv":
         writer.option("header", True).csv(folder)
@@ -94,14 +92,14 @@ def write_report_pack(
     """Store each report for ``as_of`` and return (report, row_count).
 
     Parquet goes to ``<out_root>/<report>/as_of=<date>/``, a partition of one dataset per
-    report.  CSV goes to ``<out_root>/as_of=<date>/<report>/`` as one file with a header,
-    a folder per date ready to hand out; use it for small reports.
+    report.  CSV goes to ``<out_root>/as_of=<date>/<report>/`` in part files with a header
+    each, a folder per date ready to hand out.
     """
     counts = {}
     for name, df in reports.items():
         if fmt == "csv":
             folder = f"{dated_folder(out_root, as_of)}/{name}"
-            counts[name] = write_for_date(df, folder, fmt="csv", single_file=True)
+            counts[name] = write_for_date(df, folder, fmt="csv")
         else:
             counts[name] = write_for_date(df, dated_folder(f"{out_root}/{name}", as_of))
     spark = next(iter(reports.values())).sparkSession

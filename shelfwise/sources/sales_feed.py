@@ -1,7 +1,7 @@
 """The daily sales feed: validating a delivered feed, and building the table from tills.
 
-Both write Parquet partitioned by ``sale_date`` with dynamic partition overwrite, so a
-rerun replaces exactly the dates it writes and leaves one copy of each.
+Both write Parquet partitioned by ``sale_date`` and replace every date that the input holds,
+so a rerun leaves one copy of each and nothing of what a correction removed.
 """
 
 from __future__ import annotations
@@ -27,6 +27,17 @@ def _write_by_date(df: DataFrame, path: str) -> None:
     )
 
 
+def _replace_dates(spark: SparkSession, rows: DataFrame, dates: DataFrame, path: str) -> None:
+    """Make ``rows`` the whole content of ``dates`` in the table at ``path``: dates with rows are
+    overwritten, and those that have none any more become empty."""
+    _write_by_date(rows, path)
+    stored = spark.read.schema(rows.schema).parquet(path).select("sale_date").distinct()
+    emptied = stored.join(dates, "sale_date", "left_semi").join(rows.select("sale_date").distinct(), "sale_date", "left_anti")
+    nothing = spark.createDataFrame([], rows.drop("sale_date").schema)
+    for row in emptied.toLocalIterator():  # one entry per calendar date at most
+        nothing.write.mode("overwrite").parquet(f"{path}/sale_date={row.sale_date.isoformat()}")
+
+
 def validate_sales_feed(daily_sales: DataFrame, stock: DataFrame) -> DataFrame:
     """Feed rows with a ``reason`` column: NULL for a good row, else why it is bad
     (missing or negative units, or a sku_id that matches no stock SKU exactly)."""
@@ -48,20 +59,20 @@ def sales_feed_load(
     checked = validate_sales_feed(daily_sales, stock)
     good = checked.where(F.col("reason").isNull()).select(*FEED_COLUMNS)
     bad = checked.where(F.col("reason").isNotNull())
-    _write_by_date(good, good_path)
-    _write_by_date(bad, quarantine_path)
-    written_dates = good.select("sale_date").distinct()
+    dates = daily_sales.select("sale_date").distinct()
+    _replace_dates(spark, good, dates, good_path)
+    _replace_dates(spark, bad, dates, quarantine_path)
     return (
         spark.read.schema(schemas.DAILY_SALES)
         .parquet(good_path)
-        .join(written_dates, "sale_date", "left_semi")
+        .join(dates, "sale_date", "left_semi")
         .select(*FEED_COLUMNS)
     )
 
 
 def daily_sales_from_tills(spark: SparkSession, till_sales: DataFrame, out_path: str) -> DataFrame:
     """Units per SKU, day and store summed from till lines (NULL when every line's quantity
-    is NULL), written by sale date.  Returns the table as written."""
+    is NULL), written by sale date.  Returns the dates of the tills as written."""
     daily = till_sales.groupBy("sku_id", "sale_date", "store_id").agg(
         F.sum("quantity_sold").alias("units_sold")
     )
@@ -69,5 +80,6 @@ def daily_sales_from_tills(spark: SparkSession, till_sales: DataFrame, out_path:
     return (
         spark.read.schema("sku_id STRING, store_id STRING, units_sold BIGINT, sale_date DATE")
         .parquet(out_path)
+        .join(till_sales.select("sale_date").distinct(), "sale_date", "left_semi")
         .select("sku_id", "sale_date", "store_id", "units_sold")
     )

@@ -17,24 +17,34 @@ from pyspark.sql import functions as F
 from shelfwise.sources import schemas
 from shelfwise.sources.tables import distinct_stock, inventory, products, stock_system
 
+# Stands for a quoted empty field while reading, which is text, unlike an unquoted one, which is NULL.
+QUOTED_EMPTY = "\x00"
 STOCK_COLUMNS = list(schemas.columns(schemas.STOCK_FILE))
 
 
 def read_stock_file(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The stock file with its declared schema.
 
-    CSV is read with a header in FAILFAST mode, so a malformed row fails the load.  For
+    CSV is read with a header in FAILFAST mode, so a malformed row fails the load, as does any
+    missing, extra or misnamed column; only ``floor_space`` may be left out and is then NULL.
+    Quotes inside fields are doubled, fields may hold line breaks, and only a quoted empty field
+    is text.  For
     Parquet the file's own schema (footer metadata only) must hold every declared column
     with its declared type; a missing or retyped column fails instead of reading NULLs.
     """
     if fmt == "csv":
-        return (
-            spark.read.schema(schemas.STOCK_FILE)
-            .option("header", True)
-            .option("mode", "FAILFAST")
-            .option("enforceSchema", False)
-            .csv(path)
+        reader = (
+            spark.read.option("header", True).option("mode", "FAILFAST").option("enforceSchema", False)
+            .option("multiLine", True).option("escape", '"').option("emptyValue", QUOTED_EMPTY)
         )
+        header = reader.csv(path).columns
+        types = schemas.columns(schemas.STOCK_FILE)
+        if header != [c for c in types if c != "floor_space" or c in header]:
+            raise ValueError(f"stock file has other columns than declared: {header}")
+        rows = reader.schema(", ".join(f"{c} {types[c]}" for c in header)).csv(path)
+        texts = [c for c, kind in rows.dtypes if kind == "string"]
+        rows = rows.withColumns({c: F.when(F.col(c) == QUOTED_EMPTY, "").otherwise(F.col(c)) for c in texts})
+        return rows if "floor_space" in header else rows.withColumn("floor_space", F.lit(None).cast("int"))
     actual = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema.fields}
     expected = schemas.columns(schemas.STOCK_FILE)
     wrong = {c: actual.get(c) for c, t in expected.items() if actual.get(c) != t}

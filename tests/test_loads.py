@@ -152,3 +152,49 @@ def test_tables_from_a_catalog_database_give_the_same_report(spark, sf001):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     with pytest.raises(ValueError):
         StoreTables(spark)
+
+
+def test_ten_column_csv_loads_and_other_gaps_fail(spark, scratch_dir):
+    # Stock rows made up for the test; the second name holds a comma, a quote and a line break.
+    path = f"{scratch_dir}/ten.csv"
+    header = HEADER.replace(",floor_space", "")
+    with open(path, "w") as f:
+        f.write(header + "SKU1,Lamp,Home,F,Aisle 3,Brightco,24.99,2025-03-01,5,40\n")
+        f.write('SKU2," A, ""B""\nC ",Home,,"",Brightco,1.00,2025-03-01,,0\n')
+    rows = {r.sku_id: r for r in read_stock_file(spark, path, "csv").collect()}
+    assert rows["SKU1"].floor_space is None and rows["SKU1"].system_quantity == 40
+    assert rows["SKU2"].product_name == ' A, "B"\nC '
+    assert rows["SKU2"].location is None and rows["SKU2"].aisle == ""
+    for wrong in (header.replace(",supplier", ""), header.replace("aisle", "isle"), header.replace("\n", ",colour\n")):
+        bad = f"{scratch_dir}/wrong{len(wrong)}{wrong.count('aisle')}.csv"
+        with open(bad, "w") as f:
+            f.write(wrong)
+        with pytest.raises(ValueError):
+            read_stock_file(spark, bad, "csv")
+
+
+def test_corrected_feed_replaces_every_date_it_holds(spark, scratch_dir):
+    stock = frame(spark, "stock_file", stock_rows([("A", 1, 1.0)]))
+    good, bad = f"{scratch_dir}/good", f"{scratch_dir}/bad"
+
+    def load(*rows):
+        feed = frame(spark, "daily_sales", [("A", date(2026, 6, day), units, "ST1") for day, units in rows])
+        returned = sales_feed_load(spark, feed, stock, good, bad)
+        pick = lambda df: sorted((r.sale_date.day, r.units_sold) for r in df.collect())
+        return pick(returned), pick(spark.read.parquet(good)), [r[0] for r in pick(spark.read.parquet(bad))]
+
+    assert load((1, 3), (2, -1), (3, 5)) == ([(1, 3), (3, 5)], [(1, 3), (3, 5)], [2])
+    # The corrected feed: 1 June has only a bad row now, 2 June only a good one; 3 June isn't in it.
+    assert load((1, -3), (2, 4)) == ([(2, 4)], [(2, 4), (3, 5)], [1])
+
+
+def test_daily_sales_returns_only_the_dates_of_its_tills(spark, scratch_dir):
+    def tills(*days):
+        return spark.createDataFrame(
+            [("A", date(2026, 6, day), 1, "ST1") for day in days],
+            "sku_id string, sale_date date, quantity_sold int, store_id string",
+        )
+
+    daily_sales_from_tills(spark, tills(1, 2), f"{scratch_dir}/daily")
+    again = daily_sales_from_tills(spark, tills(2), f"{scratch_dir}/daily")
+    assert [r.sale_date.day for r in again.collect()] == [2]

@@ -9,5 +9,6 @@ from shelfwise.plans import jobs
 @pytest.mark.parametrize("name", sorted(REPORT_ORDER))
 def test_reading_order_applies(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
-    ordered = in_report_order(df, name).collect()
-    assert len(ordered) == df.count()
+    plan = in_report_order(df, name)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.splitlines()[0].startswith(("Sort", "GlobalLimit"))
+    assert sorted(map(str, in_report_order(df, name).collect())) == sorted(map(str, df.collect()))

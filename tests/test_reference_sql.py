@@ -16,5 +16,4 @@ def test_report_matches_reference_sql(spark, request, folder, name):
     job = getattr(jobs, name, None) or getattr(live, name)
     df = job(spark, root)
     expected = duckdb_rows(root, reference_sql(name))
-    assert [f.name for f in df.schema.fields] == list(df.columns)
     assert_same_rows(df.collect(), expected)
