@@ -27,7 +27,7 @@ from .words import in_parts
 PIECE = "struct<doc_id:long,piece:int,start:long,length:long,ids_crc32:long,offset:long>"
 SEQUENCE = f"length long, pieces array<{PIECE}>"
 FIELDS = ("doc_id", "piece", "start", "length", "ids_crc32", "offset")
-KEPT = 1_000_000  # encoded words a worker remembers before it starts anew
+KEPT = 1_600_000  # encoded words a worker remembers before it starts anew
 AT_ONCE = 100_000  # pieces or sequences that one task packs together
 
 
@@ -56,18 +56,20 @@ class WordEncoder:
         return [array("I", one.ids).tobytes() for one in found]
 
     def _learn(self, words: set[bytes]) -> None:
-        plain, ends, other = [], [], []
+        plain, marked, other = set(), [], []
         for word in words:
             text = word.decode()
             mark = text[-1] if text[-1] in self.marks else ""
-            core = text[:-1] if mark else text
-            if self.LETTERS.fullmatch(core):
-                plain.append(core.translate(self.as_bytes))
-                ends.append((word, self.marks.get(mark, b"")))
+            core = word[:-1] if mark else word
+            if self.LETTERS.fullmatch(text, 0, len(text) - len(mark)):
+                plain.add(core)
+                if mark:
+                    marked.append((word, core, self.marks[mark]))
             else:
                 other.append(word)
-        for (word, end), ids in zip(ends, self._ids(self.plain, plain), strict=True):
-            self.known[word] = ids + end
+        new = list(plain.difference(self.known))
+        self.known.update(zip(new, self._ids(self.plain, [w.decode().translate(self.as_bytes) for w in new]), strict=True))
+        self.known.update((word, self.known[core] + ids) for word, core, ids in marked)
         self.known.update(zip(other, self._ids(self.whole, [w.decode() for w in other]), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
