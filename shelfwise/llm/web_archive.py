@@ -7,6 +7,7 @@ headers.  Records are written by Spark's text sink, whose line separator is the
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from base64 import b32encode
 from collections.abc import Callable, Iterator
@@ -46,7 +47,7 @@ def write_archive(
     min_revisit_bytes: int = 0,
     records_per_file: int = 1000,
 ) -> None:
-    """Writes one record per page to WARC files in the new folder ``path``.
+    """Writes one record per page to gzipped WARC files in the new folder ``path``.
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the greatest id is a
     response, as are rows that repeat it; the others revisit it.  Smaller payloads are all
@@ -85,7 +86,9 @@ def write_archive(
         F.lit("Content-Length: "), F.octet_length("block").cast("string"), F.lit(SEPARATOR),
     )
     records = pages.join(kept, "digest").withColumn("block", block).select(F.concat(head, "block").alias("value"))
-    records.write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", records_per_file).text(path)
+    records.write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", records_per_file).text(
+        path, compression="gzip"
+    )
 
 
 def _records(content: bytes) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
@@ -114,7 +117,7 @@ def _read(with_payload: bool) -> Callable:
         for batch in batches:
             for content in batch.column("content"):
                 rows = []
-                for record, http, payload in _records(content.as_py()):
+                for record, http, payload in _records(gzip.decompress(content.as_py())):
                     digest = record["WARC-Payload-Digest"].removeprefix("sha1:")
                     if record["WARC-Type"] == "response":
                         if b32encode(hashlib.sha1(payload).digest()).decode() != digest:
