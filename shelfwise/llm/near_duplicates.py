@@ -8,8 +8,9 @@ a component keeps the earliest time.  Weights are cut into the intervals (0, 1],
 one it ends in.  Only the few points before the time at which a signature is surely complete are
 ever made, so the cost hardly depends on the signature's length or on the weights.
 
-Signatures are banded; documents that share a band are compared exactly, each with the leaders of
-its buckets rather than with all others, and the links found make groups.
+Signatures are banded, and documents that share a band are compared exactly.  Comparing each with a
+leader of its buckets joins most of them; only what is still in different groups is then compared in
+full, in blocks of bounded size.  The links found make groups.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from .storage import stored
 from .words import bags, hashes, in_parts, mixed, overlaps, shingles, split_words
 
 _STEP = np.uint64(0xD1342543DE82EF95)
+BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 8_000_000  # about what one side of a block comparison holds
+COLUMNS = 4096  # shingles counted at once
 
 
 def bands_for(threshold: float, size: int, recall: float) -> tuple[int, int]:
@@ -119,13 +122,78 @@ def _bags(id_column: str, text_column: str, width: int) -> Callable:
         for batch in in_parts(batches, text_column):
             words, bounds = split_words(pc.utf8_lower(batch.column(text_column)))
             found = bags(*shingles(hashes(words), bounds, width), batch.num_rows)
+            sizes = pa.array([len(one) // 8 for one in found], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(id_column), pa.array(found, pa.binary())], names=["id", "bag"]
+                [batch.column(id_column), pa.array(found, pa.binary()), sizes], names=["id", "bag", "n"]
             )
 
     return run
 
 
+def _compare_block(threshold: float) -> Callable:
+    """Links of a block's ``left`` texts to texts of other groups: one for each text and group."""
+
+    def run(block: pa.Table) -> pa.Table:
+        ids, groups = block.column("id").to_numpy(), block.column("group").to_numpy()
+        left = np.flatnonzero(block.column("left").to_numpy())
+        held = [np.frombuffer(one.as_buffer(), np.uint64) for one in block.column("bag")]
+        sizes = np.array([len(one) for one in held])
+        _, shingle, texts = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+        common = texts > 1
+        owner, keep = np.repeat(np.arange(len(held)), sizes), common[shingle]
+        column, owner = (np.cumsum(common) - 1)[shingle[keep]], owner[keep]
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[order]
+        shared = np.zeros((len(left), len(held)), np.float32)
+        for first in range(0, int(common.sum()), COLUMNS):
+            a, b = np.searchsorted(column, (first, first + COLUMNS))
+            has = np.zeros((len(held), COLUMNS), np.float32)
+            has[owner[a:b], column[a:b] - first] = 1
+            shared += has[left] @ has.T
+        shared = shared.astype(float)
+        similar = shared / (sizes[left, None] + sizes - shared) >= threshold
+        one, other = np.nonzero(similar & (groups[left, None] != groups))
+        _, kept = np.unique(np.stack([one, groups[other]]), axis=1, return_index=True)
+        return pa.table({"a": ids[left[one[kept]]], "b": ids[other[kept]]})
+
+    return run
+
+
+def _links_across(placed: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between texts that share a bucket and are in different groups.
+
+    Of two such texts one at least is outside the bucket's largest group.  The texts outside, in
+    blocks, are compared with all texts of the bucket, in blocks too, so that a group of any size
+    is spread over tasks and a bucket with one group left costs nothing.
+    """
+    weight = F.greatest(F.lit(1 / BLOCK_TEXTS), F.col("n") / BLOCK_SHINGLES)
+    buckets = (
+        placed.join(bags.select("id", "n"), "id").groupBy("key", "group")
+        .agg(F.sum(weight).alias("weight"), F.count("*").alias("texts"))
+        .groupBy("key").agg(
+            F.max_by("group", "weight").alias("largest"), F.ceil(F.sum("weight")).alias("blocks"),
+            F.ceil(F.sum("weight") - F.max("weight")).alias("outer_blocks"), F.count("*").alias("groups"),
+            F.sum("texts").alias("texts"),
+        )
+        .where("groups > 1 and texts > 2")  # two texts alone have met already
+    )
+    cells = (
+        placed.join(buckets, "key")
+        .withColumn("outside", F.expr("`group` <> largest"))
+        .withColumn("outer_block", F.expr("pmod(xxhash64(id, 1), outer_blocks)"))
+        .withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+        .withColumn("cell", F.explode(F.expr("""
+            array_union(
+                sequence(block, block + (outer_blocks - 1) * blocks, blocks),
+                if(outside, sequence(outer_block * blocks, outer_block * blocks + blocks - 1), array())
+            )""")))
+        .select("key", "cell", "id", "group", F.expr("outside and cell div blocks = outer_block").alias("left"))
+    )
+    return cells.join(bags.select("id", "bag").hint("merge"), "id").groupBy("key", "cell").applyInArrow(
+        _compare_block(threshold), "a long, b long"
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -134,18 +202,19 @@ def near_duplicates(
     width: int = 5,
     size: int = 64,
     recall: float = 0.999,
-    least_gain: float = 0.01,
+    worthwhile: float = 0.1,
 ) -> DataFrame:
     """(id, group_id, n_links) for every document that has an id.
 
     ``group_id`` is the least id of the documents linked to it, directly or through others, by a
     weighted Jaccard similarity of ``threshold`` or more over lower-cased ``width``-word shingles;
     a document without such links is its own group.  ``n_links`` counts the verified links to
-    other texts and the copies of the same words under other ids.  Null, empty and blank texts
-    are never alike.  In groups of very many loosely similar documents, one whose only close
-    relatives are few among them may stay apart; a smaller ``least_gain`` searches longer for those.
-    Ids must be integers; rows that share one count as one document.  Other
-    columns of ``docs`` are ignored.
+    other texts that hold the group together, and the copies of the same words under other ids.
+    Null, empty and blank texts are never alike.  Two documents at ``threshold`` share a band with
+    probability ``recall``, and all that share one end in the same group.  ``worthwhile`` only
+    divides the work: comparisons with leaders go on while a pass adds more than this share of
+    all links.  Ids must be integers; rows that share one count as one document.  Other columns of
+    ``docs`` are ignored.
     """
     bands, rows = bands_for(threshold, size, recall)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -172,11 +241,11 @@ def near_duplicates(
     members = stored(buckets.join(shared, "key").select("id", "key", "low"), "members")
     bags = stored(
         docs.join(members.select("id").distinct().hint("merge"), "id", "left_semi").mapInArrow(
-            _bags("id", "text", width), "id long, bag binary"
+            _bags("id", "text", width), "id long, bag binary, n long"
         ).dropDuplicates(["id"]),
         "bags",
     )
-    links = _linked(members, bags, threshold, least_gain)
+    links = _linked(members, bags, threshold, worthwhile)
     groups = connected_components(links.select("a", "b").union(copies))
     degree = (
         links.select("a", "b").union(links.select("b", "a")).union(copies).union(copies.select("first_id", "id"))
@@ -188,12 +257,12 @@ def near_duplicates(
     )
 
 
-def _linked(members: DataFrame, bags: DataFrame, threshold: float, least_gain: float) -> DataFrame:
-    """Verified links (a, b) within buckets, found in passes.
+def _linked(members: DataFrame, bags: DataFrame, threshold: float, worthwhile: float) -> DataFrame:
+    """Verified links (a, b) that join all similar texts of each bucket.
 
-    The first pass compares each member with the least id of its buckets.  Later ones look only at
-    members that are in another group than a leader drawn anew for each bucket, and the passes end
-    with one that adds no more than ``least_gain`` of all links found.
+    The first pass compares each member with the least id of its buckets, later ones with a leader
+    drawn anew for each bucket, if that is in another group.  After a pass that adds no more than
+    ``worthwhile`` of all links, what is still apart is compared in full.
     """
     pairs = members.where("id <> low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct()
     links, turn, total = None, 0, 0
@@ -209,13 +278,12 @@ def _linked(members: DataFrame, bags: DataFrame, threshold: float, least_gain: f
         links = found if links is None else links.union(found)
         new = found.count()
         total += new
-        if new <= least_gain * total:
-            return links
-        groups = connected_components(links)
-        turn += 1
-        placed = members.join(groups, F.col("id") == F.col("node"), "left").select(
+        placed = members.join(connected_components(links), F.col("id") == F.col("node"), "left").select(
             "key", "id", F.coalesce("component", "id").alias("group")
         )
+        if new <= worthwhile * total:
+            return links.union(stored(_links_across(placed, bags, threshold), "linked"))
+        turn += 1
         drawn = placed.groupBy("key").agg(
             F.min_by(F.struct("id", "group"), F.xxhash64("id", "key", F.lit(turn))).alias("leader"),
             F.min("group").alias("low"), F.max("group").alias("high"),
