@@ -32,17 +32,14 @@ def category_health_summary(
     shr = shrinkage.category_shrinkage(period_counts, stock, as_of=as_of).select(
         "category", "shrinkage_rate_pct"
     )
-    # Turnover and dead stock come from one aggregation over one scan of till lines and
-    # one of snapshots up to as_of, instead of a scan per report.
+    # Turnover and dead stock come from one aggregation over one scan of the window's till
+    # lines and one of snapshots up to as_of, instead of a scan per report.
     days = 90
     history = turnover.stock_history_per_sku(
         stock, till_sales, stock_snapshots, as_of=as_of, days=days
     )
     member = (F.col("_sold_rows") > 0) & (F.col("m") > 0)
-    not_sold_lately = F.col("last_sale").isNull() | (
-        F.col("last_sale") < F.date_sub(F.lit(as_of), days)
-    )
-    dead_rows = F.when((F.col("in_stock_today") > 0) & not_sold_lately, F.col("in_stock_today"))
+    dead_rows = F.when((F.col("in_stock_today") > 0) & F.col("_sold_rows").isNull(), F.col("in_stock_today"))
     turn_dead = (
         turnover.category_turnover_rows(history, member)
         .groupBy("category")

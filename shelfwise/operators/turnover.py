@@ -231,22 +231,11 @@ def category_turnover_from(per_sku: DataFrame) -> DataFrame:
 def stock_history_per_sku(
     stock: DataFrame, till_sales: DataFrame, stock_snapshots: DataFrame, *, as_of: date, days: int
 ) -> DataFrame:
-    """One scan of each fact up to ``as_of``, per stock SKU: till units, cost in pence and
-    rows of the last ``days`` plus the last sale date; snapshot sums, counts and latest
-    known quantity; and the rows in stock on ``as_of``.  Reports that need several of these
-    read the facts once instead of once per report."""
-    in_window = in_last_days("sale_date", as_of, days)
-    line_pence = F.col("quantity_sold").cast("long") * (F.col("unit_cost") * 100).cast("long")
-    till = (
-        till_sales.where(on_or_before("sale_date", as_of))
-        .groupBy("sku_id")
-        .agg(
-            F.sum(F.when(in_window, F.col("quantity_sold"))).alias("units"),
-            F.sum(F.when(in_window, line_pence)).alias("cogs_p"),
-            F.count_if(in_window).alias("_sold_rows"),
-            F.max("sale_date").alias("last_sale"),
-        )
-    )
+    """One scan of each fact, per stock SKU: till units, cost in pence and rows of the last
+    ``days`` (null: not sold in them); snapshot sums, counts and latest known quantity up to
+    ``as_of``; and the rows in stock on ``as_of``.  Reports that need several of these read the
+    facts once instead of once per report."""
+    till = sales_per_sku(till_sales, as_of=as_of, days=days)
     q = F.col("quantity_on_hand")
     snaps = (
         stock_snapshots.where(on_or_before("snapshot_date", as_of))

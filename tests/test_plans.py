@@ -54,3 +54,11 @@ def test_projection_reads_only_needed_columns(spark, sf001):
     text = plan_text(jobs.reorder_alerts(spark, sf001))
     feed_scans = [line for line in text.splitlines() if "daily_sales.parquet" in line]
     assert feed_scans and all("store_id" not in line.split("ReadSchema:")[1] for line in feed_scans)
+
+
+@pytest.mark.parametrize("name", ["category_health_summary", "dead_stock_recovery"])
+def test_only_recent_till_lines_are_read(spark, sf001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf001))
+    till_scans = [line for line in text.splitlines() if "quantity_sold" in line or "till_sales" in line]
+    scans = [line for line in till_scans if "FileScan parquet" in line]
+    assert scans and all("GreaterThanOrEqual(sale_date" in line.split("PushedFilters:")[1] for line in scans)
