@@ -25,6 +25,7 @@ from .words import hashes, in_parts, split_words
 
 UNSEEN = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "select", "option", "textarea"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
     "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var",
@@ -73,7 +74,14 @@ class _Blocks(HTMLParser):
             self.links -= tag == "a"
         del self.open[at:]
 
+    def _end_head(self) -> None:
+        """Pages may leave out </head>; whatever cannot stand in a head ends it."""
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag not in INLINE:
             if tag == "br":
                 self.parts.append(" ")
@@ -103,6 +111,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.hidden:
             self.parts.append(data)
             if self.links:
