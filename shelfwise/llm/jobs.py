@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfwise.settings import new_run_folder
 
+from .byte_pairs import decode_texts, encode_texts
 from .contamination import benchmark_matches, found_items, n_hit_words
 from .licenses import license_scan
 from .main_text import learn_labeller, main_text as extract_main_text
@@ -104,3 +105,12 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_folder(spark, "archives")
     write_archive(read(spark, root, "pages"), path)
     return read_archive(spark, path)
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    file = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = encode_texts(read(spark, root, "documents").select("doc_id", "text"), file).drop("text")
+    return decode_texts(encoded, file).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
