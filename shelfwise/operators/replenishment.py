@@ -10,7 +10,7 @@ map-side partial aggregation.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -227,3 +227,52 @@ def replenishment_cadence(
             ((F.col("_sc") - F.col("_rc")) / 100.0).alias("gap_pct"),
         )
     )
+
+
+def weekend_cover_check(
+    stock: DataFrame,
+    till_sales: DataFrame,
+    stock_snapshots: DataFrame,
+    *,
+    as_of: date,
+    weeks: int = 12,
+) -> DataFrame:
+    """Fast movers whose stock on the latest Wednesday won't last until Sunday, and the day it runs out.
+
+    Demand of each day from Thursday to Sunday is the mean of the same weekday in the last ``weeks``.
+    Figures are kept as sums over those weeks, so that comparisons are exact.
+    """
+    from shelfwise.operators.book_stock import known_stock
+    from shelfwise.operators.turnover import sku_turnover
+
+    check = as_of - timedelta((as_of.weekday() - 2) % 7)
+    ahead = [check + timedelta(n) for n in range(1, 5)]
+    fast = sku_turnover(stock, till_sales, stock_snapshots, as_of=check).where(
+        F.col("stock_classification") == "Fast Mover"
+    )
+    on_hand = known_stock(stock_snapshots.where(F.col("snapshot_date") == F.lit(check))).select(
+        "sku_id", F.col("units").alias("on_hand")
+    )
+    same_weekdays = {d: [d - timedelta(7 * k) for k in range(1, weeks + 1)] for d in ahead}
+    until = [F.sum(F.when(F.weekday("sale_date").isin([a.weekday() for a in ahead[: n + 1]]), F.col("quantity_sold")))
+             for n in range(len(ahead))]
+    demand = (
+        till_sales.where(
+            F.col("sale_date").between(F.lit(same_weekdays[ahead[0]][-1]), F.lit(same_weekdays[ahead[-1]][0]))
+        )
+        .groupBy("sku_id")
+        .agg(*[F.coalesce(total, F.lit(0)).alias(f"_until_{n}") for n, total in enumerate(until)])
+    )
+    total, held = F.col(f"_until_{len(ahead) - 1}"), F.col("on_hand") * weeks
+    runs_out = F.coalesce(*[F.when(F.col(f"_until_{n}") > held, F.lit(d)) for n, d in enumerate(ahead)])
+    return (
+        fast.join(on_hand, "sku_id")
+        .join(demand, "sku_id")
+        .where(held < total)
+        .select(
+            "sku_id", "product_name", "category", F.lit(check).alias("check_date"), "on_hand",
+            round_ratio(total, F.lit(weeks), 2).alias("expected_units"),
+            runs_out.alias("runs_out_on"),
+            F.ceil((total - held) / weeks).cast("long").alias("shortfall_units"),
+        )
+    )

@@ -12,5 +12,5 @@ j AS (SELECT s.sku_id, s.product_name, s.category, sa.units * 1 AS units, sa.cog
 t AS (SELECT j.category, CASE WHEN inv <> 0 THEN (CASE WHEN (inv) = 0 THEN NULL ELSE sign(cp * cq * 1000000) * sign(inv) * ((2 * abs(cp * cq * 1000000) + abs(inv)) // (2 * abs(inv))) END) END AS t6, lt.q * s.unit_cost AS val
       FROM j JOIN s USING (sku_id) LEFT JOIN lt USING (sku_id))
 SELECT category, count(*) AS total_skus, (CASE WHEN (count(t6) * 1000000) = 0 THEN NULL ELSE sign(sum(t6)) * sign(count(t6) * 1000000) * ((2 * abs(sum(t6)) * 100 + abs(count(t6) * 1000000)) // (2 * abs(count(t6) * 1000000))) / 100.0 END) AS avg_turnover_rate,
-       count_if(t6 < 1000000) AS dead_stock_sku_count, CAST(sum(CASE WHEN t6 < 1000000 THEN val END) AS DOUBLE) AS dead_stock_value_gbp
+       count_if(t6 < 1000000) AS dead_stock_sku_count, CAST(coalesce(sum(CASE WHEN t6 < 1000000 THEN val END), 0) AS DOUBLE) AS dead_stock_value_gbp
 FROM t GROUP BY category

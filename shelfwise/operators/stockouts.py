@@ -163,3 +163,57 @@ def fast_mover_stockouts(
     )
 
 
+
+
+def stockout_recovery_time(
+    stock: DataFrame,
+    stock_snapshots: DataFrame,
+    till_sales: DataFrame,
+    *,
+    as_of: date,
+    days: int = 90,
+) -> DataFrame:
+    """Per supplier, the days from a stockout's end until stock is above the SKU's reorder point again.
+
+    Only stockouts that ended count.  The reorder point is daily till velocity (rounded to 2 places) times
+    lead time; without sales it is 0, and SKUs without a lead time are left out.  Each snapshot day looks
+    ahead for the SKU's next day above the point within one window per SKU, so that no stockout is joined
+    to the days after it.
+    """
+    from shelfwise.operators.replenishment import till_velocity_cents
+
+    q, day = F.col("quantity_on_hand"), F.col("snapshot_date")
+    per_day = (
+        stock_snapshots.where(in_last_days("snapshot_date", as_of, days))
+        .groupBy("sku_id", "snapshot_date")
+        .agg(F.max(q).alias("_max"), ((F.max(q) == 0) & (F.min(q) == 0)).alias("_out"))
+    )
+    points = (
+        stock.where(F.col("lead_time_days").isNotNull())
+        .join(till_velocity_cents(till_sales, as_of=as_of, days=days), "sku_id", "left")
+        .select("sku_id", "supplier", (F.coalesce("velocity_cents", F.lit(0)) * F.col("lead_time_days")).alias("_point"))
+    )
+    by_day = Window.partitionBy("sku_id").orderBy("snapshot_date")
+    later = by_day.rowsBetween(1, Window.unboundedFollowing)
+    goes_on = F.lead("_out").over(by_day) & (F.lead("snapshot_date").over(by_day) == F.date_add(day, 1))
+    recovered = F.min(F.when(F.col("_max") * 100 > F.col("_point"), day)).over(later)
+    ended = (
+        per_day.join(points, "sku_id")
+        .withColumns({"_goes_on": F.coalesce(goes_on, F.lit(False)), "_recovered": recovered})
+        .where(F.col("_out") & ~F.col("_goes_on") & (day < F.lit(as_of)))
+        .withColumn("_days", F.datediff("_recovered", day))
+    )
+    return (
+        ended.groupBy("supplier")
+        .agg(
+            F.count(F.lit(1)).alias("episodes"),
+            F.count("_days").alias("recovered_episodes"),
+            F.sum("_days").alias("_sum"),
+            F.max("_days").alias("max_recovery_days"),
+        )
+        .select(
+            "supplier", "episodes", "recovered_episodes",
+            round_ratio(F.col("_sum"), F.col("recovered_episodes"), 2).alias("mean_recovery_days"),
+            "max_recovery_days",
+        )
+    )

@@ -223,7 +223,7 @@ def category_turnover_from(per_sku: DataFrame) -> DataFrame:
             "total_skus",
             avg_turnover_rate(),
             "dead_stock_sku_count",
-            F.col("_dead_value").cast("double").alias("dead_stock_value_gbp"),
+            F.coalesce(F.col("_dead_value"), F.lit(0)).cast("double").alias("dead_stock_value_gbp"),
         )
     )
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import (
     accuracy,
+    book_stock,
+    forecast,
     replenishment,
     returns,
     sales,
@@ -102,6 +104,11 @@ def reorder_points(spark: SparkSession, root: str) -> DataFrame:
     return replenishment.reorder_points(t.stock, t.till_sales, t.stock_snapshots, as_of=d)
 
 
+def weekend_cover_check(spark: SparkSession, root: str) -> DataFrame:
+    t, d = _ctx(spark, root)
+    return replenishment.weekend_cover_check(t.stock, t.till_sales, t.stock_snapshots, as_of=d)
+
+
 # Turnover
 
 
@@ -266,6 +273,26 @@ def fast_mover_stockouts(spark: SparkSession, root: str) -> DataFrame:
     return stockouts.fast_mover_stockouts(t.stock, t.till_sales, t.stock_snapshots, as_of=d)
 
 
+def stockout_recovery_time(spark: SparkSession, root: str) -> DataFrame:
+    t, d = _ctx(spark, root)
+    return stockouts.stockout_recovery_time(t.stock, t.stock_snapshots, t.till_sales, as_of=d)
+
+
+# Book stock
+
+
+def stock_movement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t, d = _ctx(spark, root)
+    return book_stock.stock_movement_reconciliation(
+        t.stock, t.stock_snapshots, t.purchase_orders, t.till_sales, t.stock_returns, as_of=d
+    )
+
+
+def phantom_stock_suspects(spark: SparkSession, root: str) -> DataFrame:
+    t, d = _ctx(spark, root)
+    return book_stock.phantom_stock_suspects(t.stock, t.till_sales, t.stock_snapshots, as_of=d)
+
+
 # Returns, sales, summaries
 
 
@@ -299,6 +326,11 @@ def approx_distinct_skus_sold(spark: SparkSession, root: str) -> DataFrame:
     return sales.approx_distinct_skus_sold(t.till_sales, as_of=d)
 
 
+def demand_forecast_error(spark: SparkSession, root: str) -> DataFrame:
+    t, d = _ctx(spark, root)
+    return forecast.demand_forecast_error(t.stock, t.till_sales, as_of=d)
+
+
 def category_health_summary(spark: SparkSession, root: str) -> DataFrame:
     t, d = _ctx(spark, root)
     return summary.category_health_summary(
@@ -399,3 +431,17 @@ def weekly_report_pack(spark: SparkSession, root: str) -> DataFrame:
 
     t, d = _ctx(spark, root)
     return report_runs.weekly_report_pack(spark, t, _out(spark, "weekly_pack", root), d)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from shelfwise.plans import report_runs
+
+    t, d = _ctx(spark, root)
+    return report_runs.forecast_run(spark, t, _out(spark, "reports", root), d)
+
+
+def daily_kpi_history(spark: SparkSession, root: str) -> DataFrame:
+    from shelfwise.plans import report_runs
+
+    t, d = _ctx(spark, root)
+    return report_runs.kpi_history_run(spark, t, _out(spark, "kpis", root), d)

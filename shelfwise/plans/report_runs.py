@@ -15,7 +15,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import accuracy, replenishment, shrinkage, suppliers, turnover
+from shelfwise.functions import in_last_days
+from shelfwise.operators import accuracy, forecast, kpis, replenishment, shrinkage, suppliers, turnover
 from shelfwise.operators.ordering import in_report_order
 from shelfwise.sources.tables import StoreTables
 
@@ -146,6 +147,33 @@ def reorder_script_run(spark: SparkSession, tables: StoreTables, out_root: str,
 
 
 def weekly_report_pack(spark: SparkSession, tables: StoreTables, out_root: str, as_of: date) -> DataFrame:
-    """Write the accuracy pack as one CSV file with a header per report under
+    """Write the accuracy pack as CSV part files with a header each under
     ``<out_root>/as_of=<date>/<report>/``; the reports are a few rows each."""
     return run_reports(spark, tables, WEEKLY_PACK_REPORTS, out_root, as_of, fmt="csv")
+
+
+def forecast_run(spark: SparkSession, tables: StoreTables, out_root: str, as_of: date, horizon: int = 14) -> DataFrame:
+    """Forecast demand for the ``horizon`` days after ``as_of``.  Stores, and returns as stored, the forecast;
+    beside it under ``demand_forecast_error`` goes the error of the forecast for the ``horizon`` days before."""
+    stock, tills = tables.stock, tables.till_sales
+    made = forecast.demand_forecast(stock, tills, as_of=as_of, horizon=horizon)
+    error = forecast.demand_forecast_error(stock, tills, as_of=as_of, horizon=horizon)
+    write_report_pack({"demand_forecast": made, "demand_forecast_error": error}, out_root, as_of)
+    return spark.read.schema(made.schema).parquet(dated_folder(f"{out_root}/demand_forecast", as_of))
+
+
+def kpi_history_run(spark: SparkSession, tables: StoreTables, out_root: str, as_of: date, history: int = 30) -> DataFrame:
+    """Add the key metrics of ``as_of`` and the ``history`` days before it to the table under ``out_root``,
+    partitioned by ``kpi_date``.  Dates that the table has are replaced and others left alone.  Returns the
+    dates of this run as stored."""
+    rows = kpis.daily_kpi_history(
+        tables.stock, tables.shelf_counts, tables.till_sales, tables.stock_snapshots, tables.period_counts,
+        tables.purchase_orders, tables.stock_returns, as_of=as_of, history=history,
+    )
+    path = f"{out_root.rstrip('/')}/daily_kpi_history"
+    (
+        rows.coalesce(1)  # a row per date
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("kpi_date").parquet(path)
+    )
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.where(in_last_days("kpi_date", as_of, history)).select(*rows.columns)

@@ -14,6 +14,15 @@ from shelfwise.sources import schemas
 FEED_COLUMNS = ["sku_id", "sale_date", "units_sold", "store_id"]
 
 
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder for rows without a date
+
+
+def _of_dates(df: DataFrame, dates: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``df`` on ``dates`` (``left_anti``: on others); rows without a date are a day of their own."""
+    on = dates.select(F.col("sale_date").alias("_date")).distinct()
+    return df.join(on, F.col("sale_date").eqNullSafe(F.col("_date")), how)
+
+
 def _write_by_date(df: DataFrame, path: str) -> None:
     # Range-partitioning on (date, SKU) gives each task a few dates, so the number of
     # files stays near the number of tasks plus dates, and a busy date still spans
@@ -32,10 +41,11 @@ def _replace_dates(spark: SparkSession, rows: DataFrame, dates: DataFrame, path:
     overwritten, and those that have none any more become empty."""
     _write_by_date(rows, path)
     stored = spark.read.schema(rows.schema).parquet(path).select("sale_date").distinct()
-    emptied = stored.join(dates, "sale_date", "left_semi").join(rows.select("sale_date").distinct(), "sale_date", "left_anti")
+    emptied = _of_dates(_of_dates(stored, dates), rows, "left_anti")
     nothing = spark.createDataFrame([], rows.drop("sale_date").schema)
     for row in emptied.toLocalIterator():  # one entry per calendar date at most
-        nothing.write.mode("overwrite").parquet(f"{path}/sale_date={row.sale_date.isoformat()}")
+        day = row.sale_date.isoformat() if row.sale_date else NO_DATE
+        nothing.write.mode("overwrite").parquet(f"{path}/sale_date={day}")
 
 
 def validate_sales_feed(daily_sales: DataFrame, stock: DataFrame) -> DataFrame:
@@ -59,15 +69,10 @@ def sales_feed_load(
     checked = validate_sales_feed(daily_sales, stock)
     good = checked.where(F.col("reason").isNull()).select(*FEED_COLUMNS)
     bad = checked.where(F.col("reason").isNotNull())
-    dates = daily_sales.select("sale_date").distinct()
-    _replace_dates(spark, good, dates, good_path)
-    _replace_dates(spark, bad, dates, quarantine_path)
-    return (
-        spark.read.schema(schemas.DAILY_SALES)
-        .parquet(good_path)
-        .join(dates, "sale_date", "left_semi")
-        .select(*FEED_COLUMNS)
-    )
+    _replace_dates(spark, good, daily_sales, good_path)
+    _replace_dates(spark, bad, daily_sales, quarantine_path)
+    stored = spark.read.schema(schemas.DAILY_SALES).parquet(good_path)
+    return _of_dates(stored, daily_sales).select(*FEED_COLUMNS)
 
 
 def daily_sales_from_tills(spark: SparkSession, till_sales: DataFrame, out_path: str) -> DataFrame:
@@ -77,9 +82,5 @@ def daily_sales_from_tills(spark: SparkSession, till_sales: DataFrame, out_path:
         F.sum("quantity_sold").alias("units_sold")
     )
     _write_by_date(daily, out_path)
-    return (
-        spark.read.schema("sku_id STRING, store_id STRING, units_sold BIGINT, sale_date DATE")
-        .parquet(out_path)
-        .join(till_sales.select("sale_date").distinct(), "sale_date", "left_semi")
-        .select("sku_id", "sale_date", "store_id", "units_sold")
-    )
+    stored = spark.read.schema("sku_id STRING, store_id STRING, units_sold BIGINT, sale_date DATE").parquet(out_path)
+    return _of_dates(stored, till_sales).select("sku_id", "sale_date", "store_id", "units_sold")

@@ -198,3 +198,19 @@ def test_daily_sales_returns_only_the_dates_of_its_tills(spark, scratch_dir):
     daily_sales_from_tills(spark, tills(1, 2), f"{scratch_dir}/daily")
     again = daily_sales_from_tills(spark, tills(2), f"{scratch_dir}/daily")
     assert [r.sale_date.day for r in again.collect()] == [2]
+
+
+def test_rows_without_a_sale_date_are_kept(spark, scratch_dir):
+    stock = frame(spark, "stock_file", stock_rows([("A", 1, 1.0)]))
+
+    def load(*rows):
+        feed = frame(spark, "daily_sales", [("A", day, units, "ST1") for day, units in rows])
+        return sorted((str(r.sale_date), r.units_sold) for r in sales_feed_load(spark, feed, stock, f"{scratch_dir}/g", f"{scratch_dir}/b").collect())
+
+    day = date(2026, 6, 1)
+    assert load((None, 3), (day, 4), (None, 3)) == [("2026-06-01", 4), ("None", 3), ("None", 3)]
+    assert load((None, -3), (day, 4)) == [("2026-06-01", 4)]
+    tills = spark.createDataFrame(
+        [("A", None, 2, "ST1"), ("A", None, 3, "ST1")], "sku_id string, sale_date date, quantity_sold int, store_id string"
+    )
+    assert [tuple(r) for r in daily_sales_from_tills(spark, tills, f"{scratch_dir}/t").collect()] == [("A", None, "ST1", 5)]

@@ -17,7 +17,8 @@ REPORTS = [
     "category_health_summary", "sku_risk_watchlist", "approx_velocity_quantiles",
     "approx_distinct_skus_sold", "sales_feed_reconciliation", "sku_turnover",
     "sku_turnover_four_band", "category_turnover", "dead_stock", "unit_turnover", "category_dsi",
-    "dead_stock_recovery", "turnover_class_mix",
+    "dead_stock_recovery", "turnover_class_mix", "demand_forecast_error", "stockout_recovery_time",
+    "stock_movement_reconciliation", "phantom_stock_suspects", "weekend_cover_check",
 ]
 
 
@@ -41,6 +42,7 @@ def test_no_python_and_no_cartesian_product(spark, sf001, name):
         ("daily_store_accuracy", "count_date"),
         ("supplier_delivery_variance", "delivery_date"),
         ("stockout_episodes", "snapshot_date"),
+        ("stock_movement_reconciliation", "return_date"),
     ],
 )
 def test_date_window_is_pushed_to_the_scan(spark, sf001, name, column):
