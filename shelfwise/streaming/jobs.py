@@ -2,9 +2,12 @@
 
 ``run_*(spark, folder, checkpoint, sink, ...)`` processes the files available now and
 stops; called again with the same checkpoint and sink it resumes where it stopped and
-returns the updated table.  ``stream_*(spark, root)`` runs a job once over the table
-folder ``root`` with a new checkpoint under the session's checkpoint folder and a sink
-under its output folder.
+returns the updated table.
+
+``stream_*(spark, root)`` runs a job over the table folder ``root``.  The session setting
+``shelfwise.live.run`` names the run to go on with: its checkpoint and its table stand together in one folder
+under the session's output folder, so that the next call reads only files that are new in ``root``.  Without a
+name each call starts anew.
 """
 
 from __future__ import annotations
@@ -13,10 +16,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.settings import checkpoint_root, output_root
+from shelfwise.settings import output_root
 from shelfwise.sources.tables import StoreTables
 from shelfwise.streaming import counts, reorder, sales, staff, stockouts
-from shelfwise.streaming.sinks import Changelog, run_until_caught_up
+from shelfwise.streaming.sinks import Changelog, PartialTotals, run_until_caught_up
 from shelfwise.streaming.sources import read_table_stream
 
 VELOCITY_SCHEMA = "sku_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, units BIGINT, events BIGINT"
@@ -106,8 +109,8 @@ def run_open_stockouts(
     snaps = read_table_stream(
         spark, folder, "stock_snapshots", file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
     )
-    log = Changelog(sink)
-    run_until_caught_up(stockouts.day_status(snaps), checkpoint, output_mode="update", foreach_batch=log)
+    log = PartialTotals(sink, stockouts.day_status, stockouts.MERGE)
+    run_until_caught_up(snaps, checkpoint, output_mode="append", foreach_batch=log)
     status = log.latest(spark, stockouts.DAY_STATUS_SCHEMA, ["sku_id", "snapshot_date"])
     return stockouts.open_stockouts(status)
 
@@ -124,8 +127,8 @@ def run_staff_hourly(
     activity = read_table_stream(
         spark, folder, "staff_activity", file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
     )
-    log = Changelog(sink)
-    run_until_caught_up(staff.hourly_staff_activity(activity), checkpoint, output_mode="update", foreach_batch=log)
+    log = PartialTotals(sink, staff.hourly_staff_activity, staff.MERGE)
+    run_until_caught_up(activity, checkpoint, output_mode="append", foreach_batch=log)
     return log.latest(spark, STAFF_HOURLY_SCHEMA, ["staff_id", "window_start"])
 
 
@@ -147,8 +150,10 @@ def run_reorder_alerts(
 
 
 def _run_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    run = uuid.uuid4().hex
-    return f"{checkpoint_root(spark)}/streams/{name}/{run}", f"{output_root(spark)}/streams/{name}/{run}"
+    """Checkpoint and table of the session's run of a job."""
+    run = spark.conf.get("shelfwise.live.run", None) or uuid.uuid4().hex
+    folder = f"{output_root(spark)}/streams/{name}/{run}"
+    return f"{folder}/checkpoint", f"{folder}/table"
 
 
 def stream_sales_velocity(spark: SparkSession, root: str) -> DataFrame:
@@ -175,5 +180,3 @@ def stream_staff_productivity(spark: SparkSession, root: str) -> DataFrame:
 def stream_reorder_alerts(spark: SparkSession, root: str) -> DataFrame:
     stock = StoreTables(spark, root).stock
     return run_reorder_alerts(spark, root, stock, *_run_paths(spark, "reorder_alerts"))
-
-

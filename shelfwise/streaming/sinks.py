@@ -1,5 +1,9 @@
 """Sinks for streaming aggregates and the batch views over them.
 
+``PartialTotals`` is for aggregates that add up in any order.  Each micro-batch is reduced on its own and
+appended, and the parts are put together when the table is read.  The stream itself then keeps no state,
+however long it runs and however late a row may come.
+
 ``Changelog`` is a ``foreachBatch`` sink for update-mode aggregations: each micro-batch
 writes its changed rows to ``<path>/batch=<id>`` with overwrite, so a batch that is
 replayed after a failure replaces its own output instead of adding a second copy.
@@ -14,7 +18,7 @@ Nothing is deleted: old batch folders can be expired by the storage's own retent
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -51,12 +55,16 @@ class Changelog:
         )
         return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in (*values, "batch")])
 
+    def _combined(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row per key from the rows of all batches."""
+        return self._newest_per_key(rows, keys)
+
     def _current(self, spark: SparkSession, schema: str, keys: Sequence[str]) -> DataFrame:
         rows = self._batches(spark, schema)
         snapshot, upto = self._snapshot(spark, schema)
         if snapshot is not None:
             rows = rows.where(F.col("batch") > upto).unionByName(snapshot)
-        return self._newest_per_key(rows, keys)
+        return self._combined(rows, keys)
 
     def latest(self, spark: SparkSession, schema: str, keys: Sequence[str]) -> DataFrame:
         """The newest row per key, from the batch with the highest id."""
@@ -72,6 +80,26 @@ class Changelog:
         return newest
 
 
+class PartialTotals(Changelog):
+    """A change log of parts: each micro-batch's own totals per key.
+
+    ``totals`` reduces a micro-batch; ``merge`` names for each of its value columns the aggregate that puts
+    parts together (``sum``, ``max`` or ``min``).  ``compact`` every now and then keeps reads short.
+    """
+
+    def __init__(self, path: str, totals: Callable[[DataFrame], DataFrame], merge: Mapping[str, str]):
+        super().__init__(path)
+        self.totals = totals
+        self.merge = merge
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(self.totals(batch), batch_id)
+
+    def _combined(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        merged = [getattr(F, how)(column).alias(column) for column, how in self.merge.items()]
+        return rows.groupBy(*keys).agg(*merged, F.max("batch").alias("batch"))
+
+
 def run_until_caught_up(
     stream: DataFrame,
     checkpoint: str,

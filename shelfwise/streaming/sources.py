@@ -17,12 +17,13 @@ def read_table_stream(
 ) -> DataFrame:
     """New files of one table under ``folder`` as a stream, with the declared schema.
 
-    ``file_glob`` selects the table's files when the folder holds several tables
-    (``<table>.parquet`` by default); new files are picked up as they land.
+    The table is ``<folder>/<table>.parquet``: a file, or a folder in which new files are picked up as they
+    land.  ``file_glob`` takes the files of that name pattern in ``folder`` itself instead.
     """
-    reader = spark.readStream.schema(schemas.TABLES[table]).option(
-        "pathGlobFilter", file_glob or f"{table}.parquet"
-    )
+    reader = spark.readStream.schema(schemas.TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if file_glob:
+        return reader.option("pathGlobFilter", file_glob).parquet(folder)
+    # A stream takes a single file only by a pattern; this one matches the table's name alone.
+    return reader.parquet(f"{folder.rstrip('/')}/{table}.parque[t]")

@@ -1,8 +1,8 @@
 """Live open stockouts from stock snapshots that may arrive in any order.
 
-The stream keeps, per SKU and day, the count of known quantities and their maximum and
-minimum.  These combine in any order, so the day's status depends only on the set of
-rows seen.  The open-stockout table is a batch view over the current day statuses: a
+Each micro-batch is reduced to the count of known quantities and their maximum and minimum per SKU and
+day.  These combine in any order and on reading (see ``sinks.PartialTotals``), so the day's status depends
+only on the set of rows seen, and the stream keeps no state.  The open-stockout table is a batch view over the current day statuses: a
 SKU is listed when its latest day is out, with the start of that run of out days.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.stockouts import runs_of_days
 
 DAY_STATUS_SCHEMA = "sku_id STRING, snapshot_date DATE, known BIGINT, max_qty INT, min_qty INT"
+MERGE = {"known": "sum", "max_qty": "max", "min_qty": "min"}
 
 
 def day_status(snapshots: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Streams: each event counts once, late events may only drop within the stated rule,
 restarts neither lose nor repeat rows, and final tables equal their batch counterparts."""
 
+import os
 from datetime import date, datetime, timedelta, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators.stockouts import out_days, runs_of_days
+from shelfwise.streaming import jobs as live, sinks, staff
 from shelfwise.streaming.jobs import (
     run_count_variance,
     run_open_stockouts,
@@ -230,3 +233,45 @@ def test_changelog_compaction_keeps_the_latest_rows_and_prunes_old_batches(spark
     # A second compaction starts from the first snapshot.
     assert log.compact(spark, schema, ["k"]) == 3
     assert sorted(map(tuple, log.latest(spark, schema, ["k"]).collect())) == [("a", 2), ("b", 7), ("c", 5)]
+
+
+@pytest.mark.parametrize("job, table, key", [
+    (live.stream_staff_productivity, "staff_activity", "staff_id"),
+    (live.stream_open_stockouts, "stock_snapshots", "sku_id"),
+    (live.stream_sales_velocity, "sale_events", "sku_id"),
+    (live.stream_store_hourly_sales, "sale_events", "store_id"),
+    (live.stream_count_variance, "shelf_counts", "sku_id"),
+])
+def test_named_run_reads_only_new_files(spark, sf001, scratch_dir, job, table, key):
+    """The table's rows land in two files; the second call goes on where the first one stopped."""
+    source = spark.read.parquet(f"{sf001}/{table}.parquet")
+    first = F.crc32(key) % 2 == 0
+    spark.read.parquet(f"{sf001}/stock_file.parquet").write.parquet(f"{scratch_dir}/stock_file.parquet")
+    landing, read = f"{scratch_dir}/{table}.parquet", []
+    spark.conf.set("shelfwise.live.run", scratch_dir.rsplit("/", 1)[1])
+    started = sinks.run_until_caught_up
+    try:
+        with pytest.MonkeyPatch.context() as patched:
+            patched.setattr(live, "run_until_caught_up", lambda *a, **k: read.append(started(*a, **k)))
+            for part in (first, ~first):
+                source.where(part).coalesce(1).write.mode("append").parquet(landing)
+                got = job(spark, scratch_dir)
+    finally:
+        spark.conf.unset("shelfwise.live.run")
+    rows = [sum(p.numInputRows for p in query.recentProgress) for query in read]
+    assert rows == [source.where(first).count(), source.where(~first).count()]
+    if table == "sale_events":  # by then the second file's events are late, so that fewer count
+        assert 0 < got.count() <= job(spark, sf001).count()
+    else:
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, job(spark, sf001).collect()))
+
+
+@pytest.mark.parametrize("run, table", [(live.run_staff_hourly, "staff_activity"), (live.run_open_stockouts, "stock_snapshots")])
+def test_totals_without_a_watermark_keep_no_state(spark, sf001, scratch_dir, run, table):
+    run(spark, sf001, f"{scratch_dir}/checkpoint", f"{scratch_dir}/sink")
+    assert not os.path.exists(f"{scratch_dir}/checkpoint/state")
+    log = sinks.PartialTotals(f"{scratch_dir}/sink", staff.hourly_staff_activity, staff.MERGE)
+    if table == "staff_activity":
+        before = log.latest(spark, live.STAFF_HOURLY_SCHEMA, ["staff_id", "window_start"]).collect()
+        assert log.compact(spark, live.STAFF_HOURLY_SCHEMA, ["staff_id", "window_start"]) == 0
+        assert sorted(before) == sorted(log.latest(spark, live.STAFF_HOURLY_SCHEMA, ["staff_id", "window_start"]).collect())
