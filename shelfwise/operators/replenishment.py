@@ -159,6 +159,12 @@ def reorder_points(
     today = stock_snapshots.where(F.col("snapshot_date") == F.lit(as_of)).select(
         "sku_id", F.col("quantity_on_hand").alias("current_stock")
     )
+    rows = stock.join(velocity, "sku_id").join(today, "sku_id")
+    return reorder_points_from(rows, soon_factor=soon_factor)
+
+
+def reorder_points_from(rows: DataFrame, *, soon_factor: float = 1.5) -> DataFrame:
+    """The reorder points from stock rows with ``velocity_cents`` and ``current_stock``."""
     u = F.col("velocity_cents")
     lead = F.col("lead_time_days")
     stock100 = F.col("current_stock") * 100
@@ -170,18 +176,13 @@ def reorder_points(
         ],
         "Sufficient Stock",
     )
-    return (
-        stock.select("sku_id", "product_name", "category", "lead_time_days")
-        .join(velocity, "sku_id")
-        .join(today, "sku_id")
-        .select(
-            "sku_id", "product_name", "category", "current_stock",
-            (u.cast("double") / 100.0).alias("avg_daily_sales"),
-            "lead_time_days",
-            round_div(point100, F.lit(100)).alias("reorder_point"),
-            F.when(u != 0, round_div(stock100, u)).alias("days_of_stock_remaining"),
-            status.alias("reorder_status"),
-        )
+    return rows.select(
+        "sku_id", "product_name", "category", "current_stock",
+        (u.cast("double") / 100.0).alias("avg_daily_sales"),
+        "lead_time_days",
+        round_div(point100, F.lit(100)).alias("reorder_point"),
+        F.when(u != 0, round_div(stock100, u)).alias("days_of_stock_remaining"),
+        status.alias("reorder_status"),
     )
 
 

@@ -29,6 +29,7 @@ from shelfwise.functions import (
     round_div,
     round_ratio,
 )
+from shelfwise.settings import checkpoint_root
 
 CLASS_BANDS = [(1200, "Fast Mover"), (400, "Normal"), (100, "Slow Mover")]
 
@@ -103,6 +104,11 @@ def sku_turnover(
     base = _turnover_base(
         stock, till_sales, stock_snapshots, as_of, days, in_last_days("snapshot_date", as_of, days)
     )
+    return sku_turnover_from(base, fanout)
+
+
+def sku_turnover_from(base: DataFrame, fanout: bool = False) -> DataFrame:
+    """The turnover report from per-SKU rows of SKUs with sales and snapshots (see ``_turnover_base``)."""
     mult = F.col("m") if fanout else F.lit(1)
     cogs_num = F.col("cogs_p") * mult * F.col("cnt_q")  # turnover = cogs_num / inv_num
     inv_num = F.col("inv_num")
@@ -270,24 +276,27 @@ def _dead_stock_rows(stock, till_sales, stock_snapshots, as_of, days) -> DataFra
     in_stock = stock_snapshots.where(
         (F.col("snapshot_date") == F.lit(as_of)) & (F.col("quantity_on_hand") > 0)
     ).select("sku_id", "quantity_on_hand")
-    cutoff = F.date_sub(F.lit(as_of), days)
-    last_date = F.coalesce(F.col("last_sale"), F.col("date_added"))
-    return (
+    in_stock_now = (
         stock.select("sku_id", "product_name", "category", "date_added", "unit_cost")
         .join(in_stock, "sku_id")
         .join(last_sale, "sku_id", "left")
-        .where(F.col("last_sale").isNull() | (F.col("last_sale") < cutoff))
-        .select(
-            "sku_id",
-            "product_name",
-            "category",
-            "date_added",
-            F.datediff(F.lit(as_of), F.col("date_added")).alias("days_in_store"),
-            "quantity_on_hand",
-            (F.col("quantity_on_hand") * F.col("unit_cost")).alias("_value"),
-            last_date.alias("last_sale_date"),
-            F.datediff(F.lit(as_of), last_date).alias("days_since_last_sale"),
-        )
+    )
+    return _unsold(in_stock_now, as_of, days)
+
+
+def _unsold(in_stock: DataFrame, as_of: date, days: int) -> DataFrame:
+    """Those of the products in stock whose ``last_sale`` is missing or before the last ``days``."""
+    last_date = F.coalesce(F.col("last_sale"), F.col("date_added"))
+    return in_stock.where(F.col("last_sale").isNull() | (F.col("last_sale") < F.date_sub(F.lit(as_of), days))).select(
+        "sku_id",
+        "product_name",
+        "category",
+        "date_added",
+        F.datediff(F.lit(as_of), F.col("date_added")).alias("days_in_store"),
+        "quantity_on_hand",
+        (F.col("quantity_on_hand") * F.col("unit_cost")).alias("_value"),
+        last_date.alias("last_sale_date"),
+        F.datediff(F.lit(as_of), last_date).alias("days_since_last_sale"),
     )
 
 
@@ -304,11 +313,64 @@ def dead_stock(
 
     A SKU that never sold shows its ``date_added`` as its last sale date.
     """
-    return (
-        _dead_stock_rows(stock, till_sales, stock_snapshots, as_of, days)
-        .withColumn("stock_value_gbp", F.col("_value").cast("double"))
-        .select(*DEAD_STOCK_COLUMNS)
+    return _dead_stock_report(_dead_stock_rows(stock, till_sales, stock_snapshots, as_of, days))
+
+
+def _dead_stock_report(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("stock_value_gbp", F.col("_value").cast("double")).select(*DEAD_STOCK_COLUMNS)
+
+
+def stock_and_sales_per_sku(
+    stock: DataFrame, till_sales: DataFrame, stock_snapshots: DataFrame, *, as_of: date, days: int = 90
+) -> DataFrame:
+    """One row per stock SKU with what the turnover reports need, from one scan of each fact.
+
+    Sales: ``units``, ``cogs_p`` and ``sold_rows`` of the last ``days``, and ``last_sale`` up to ``as_of``.
+    Snapshots: ``recent`` and ``all_time`` (sum_q, cnt_q, m) of the last ``days`` and up to ``as_of``, the
+    ``latest`` known day and quantity, and ``today``, the rows dated ``as_of``.  Written to the session's
+    checkpoint folder, so that the reports made from it don't read the facts again.
+    """
+    checkpoint_root(stock.sparkSession)
+    sold = in_last_days("sale_date", as_of, days)
+    line_pence = F.col("quantity_sold").cast("long") * (F.col("unit_cost") * 100).cast("long")
+    sales = (
+        till_sales.where(on_or_before("sale_date", as_of))
+        .groupBy("sku_id")
+        .agg(
+            F.sum(F.when(sold, F.col("quantity_sold"))).alias("units"),
+            F.sum(F.when(sold, line_pence)).alias("cogs_p"),
+            F.count_if(sold).alias("sold_rows"),
+            F.max("sale_date").alias("last_sale"),
+        )
     )
+    q, recent = F.col("quantity_on_hand"), in_last_days("snapshot_date", as_of, days)
+    snapshots = (
+        stock_snapshots.where(on_or_before("snapshot_date", as_of))
+        .groupBy("sku_id")
+        .agg(
+            F.struct(F.sum(F.when(recent, q)).alias("sum_q"), F.count(F.when(recent, q)).alias("cnt_q"), F.count_if(recent).alias("m")).alias("recent"),
+            F.struct(F.sum(q).alias("sum_q"), F.count(q).alias("cnt_q"), F.count(F.lit(1)).alias("m")).alias("all_time"),
+            F.max(F.when(q.isNotNull(), F.struct("snapshot_date", q.alias("qty")))).alias("latest"),
+            F.collect_list(F.when(F.col("snapshot_date") == F.lit(as_of), F.struct("quantity_on_hand"))).alias("today"),
+        )
+    )
+    return stock.join(sales, "sku_id", "left").join(snapshots, "sku_id", "left").checkpoint()
+
+
+def turnover_reports_from(per_sku: DataFrame, *, as_of: date, days: int = 90) -> dict[str, DataFrame]:
+    """The SKU turnover, category turnover and dead stock reports from ``stock_and_sales_per_sku``."""
+
+    def base(window: str) -> DataFrame:
+        sold = per_sku.where((F.col("sold_rows") > 0) & (F.col(f"{window}.m") > 0)).withColumn("cogs_p", F.col("cogs_p").cast("decimal(38,0)"))
+        rows = sold.select("sku_id", "product_name", "category", "unit_cost", "units", "cogs_p", "latest", f"{window}.*")
+        return rows.withColumn("inv_num", pence(F.col("unit_cost")) * F.col("sum_q"))
+
+    in_stock = per_sku.select("*", F.inline("today")).where("quantity_on_hand > 0")
+    return {
+        "sku_turnover": sku_turnover_from(base("recent")),
+        "category_turnover": category_turnover_from(base("all_time")),
+        "dead_stock": _dead_stock_report(_unsold(in_stock, as_of, days)),
+    }
 
 
 def unit_turnover(

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions import in_last_days
+from shelfwise.functions import in_last_days, round_div
 from shelfwise.operators import accuracy, forecast, kpis, replenishment, shrinkage, suppliers, turnover
 from shelfwise.operators.ordering import in_report_order
 from shelfwise.sources.tables import StoreTables
@@ -28,16 +28,6 @@ ACCURACY_REPORTS: dict[str, Report] = {
     "category_accuracy": lambda t, d: accuracy.category_accuracy(t.stock, t.shelf_counts, as_of=d),
     "weekly_accuracy_trend": lambda t, d: accuracy.weekly_accuracy_trend(t.stock, t.shelf_counts, as_of=d),
 }
-TURNOVER_REPORTS: dict[str, Report] = {
-    "sku_turnover": lambda t, d: turnover.sku_turnover(t.stock, t.till_sales, t.stock_snapshots, as_of=d),
-    "category_turnover": lambda t, d: turnover.category_turnover(
-        t.stock, t.till_sales, t.stock_snapshots, as_of=d
-    ),
-    "dead_stock": lambda t, d: turnover.dead_stock(t.stock, t.till_sales, t.stock_snapshots, as_of=d),
-    "reorder_points": lambda t, d: replenishment.reorder_points(
-        t.stock, t.till_sales, t.stock_snapshots, as_of=d
-    ),
-}
 SHRINKAGE_REPORTS: dict[str, Report] = {
     "category_shrinkage": lambda t, d: shrinkage.category_shrinkage(t.period_counts, t.stock, as_of=d),
     "location_shrinkage": lambda t, d: shrinkage.location_shrinkage(t.stock, t.shelf_counts, as_of=d),
@@ -125,7 +115,13 @@ def accuracy_script_run(spark: SparkSession, tables: StoreTables, out_root: str,
 
 
 def turnover_script_run(spark: SparkSession, tables: StoreTables, out_root: str, as_of: date) -> DataFrame:
-    return run_reports(spark, tables, TURNOVER_REPORTS, out_root, as_of)
+    """The four turnover reports share one row per SKU, so that till lines and snapshots are read once."""
+    per_sku = turnover.stock_and_sales_per_sku(tables.stock, tables.till_sales, tables.stock_snapshots, as_of=as_of)
+    velocity = round_div(F.col("units") * 100, F.lit(90)).alias("velocity_cents")
+    today = F.inline("today").alias("current_stock")
+    reports = turnover.turnover_reports_from(per_sku, as_of=as_of)
+    reports["reorder_points"] = replenishment.reorder_points_from(per_sku.where("sold_rows > 0").select("*", velocity, today))
+    return write_report_pack(reports, out_root, as_of)
 
 
 def shrinkage_script_run(spark: SparkSession, tables: StoreTables, out_root: str, as_of: date) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators import replenishment, turnover
 from shelfwise.plans import report_runs
 from shelfwise.sources.sales_feed import daily_sales_from_tills, sales_feed_load
 from shelfwise.sources.stock_file import read_stock_file, stock_file_load, stock_master_merge
@@ -214,3 +215,19 @@ def test_rows_without_a_sale_date_are_kept(spark, scratch_dir):
         [("A", None, 2, "ST1"), ("A", None, 3, "ST1")], "sku_id string, sale_date date, quantity_sold int, store_id string"
     )
     assert [tuple(r) for r in daily_sales_from_tills(spark, tills, f"{scratch_dir}/t").collect()] == [("A", None, "ST1", 5)]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_turnover_run_reads_facts_once_and_stores_the_same_reports(spark, request, scratch_dir, folder, monkeypatch):
+    root, day = request.getfixturevalue(folder), date(2026, 6, 15)
+    t, scans = StoreTables(spark, root), []
+    lookup = StoreTables.__getattr__
+    monkeypatch.setattr(StoreTables, "__getattr__", lambda self, name: scans.append(name) or lookup(self, name))
+    report_runs.turnover_script_run(spark, t, scratch_dir, day)
+    assert sorted(scans) == ["stock_file", "stock_snapshots", "till_sales"]
+    facts = (t.stock, t.till_sales, t.stock_snapshots)
+    for make in (turnover.sku_turnover, turnover.category_turnover, turnover.dead_stock, replenishment.reorder_points):
+        stored = spark.read.parquet(f"{scratch_dir}/{make.__name__}/as_of=2026-06-15")
+        report = make(*facts, as_of=day)
+        assert stored.columns == report.columns
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, report.collect()))
