@@ -13,7 +13,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +84,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """One per worker process, which keeps the words it knows from one task to the next."""
+    return WordEncoder(tokenizer_file)
+
+
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """The bin of each item: longest first, each into the fullest bin that still takes it."""
     bins = np.zeros(len(lengths), np.int64)
@@ -143,7 +149,7 @@ def _tokenise_and_pack(tokenizer_file: str, capacity: int, end_id: int) -> Calla
         return _packed(columns[3], single, capacity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, rows = WordEncoder(tokenizer_file), []
+        encoder, rows = _encoder(tokenizer_file), []
         for batch in in_parts(batches, "text"):
             texts = batch.column("text").to_pylist()
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
