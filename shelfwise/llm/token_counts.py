@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -98,9 +99,15 @@ class PrefixCounter:
             before = chunk
 
 
+@lru_cache(maxsize=1)
+def _counter(model_file: str) -> PrefixCounter:
+    """One per worker process, which keeps the chunks it knows from one task to the next."""
+    return PrefixCounter(model_file)
+
+
 def _count(model_file: str, text_column: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(model_file)
+        counter = _counter(model_file)
         for batch in in_parts(batches, text_column):
             tables = counter.tables(batch.column(text_column).to_pylist())
             totals = [int(np.frombuffer(table, np.int8).sum(dtype=np.int64)) for table in tables]
