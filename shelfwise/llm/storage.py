@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from shelfwise.settings import new_run_folder
 
+# Lets Spark remove a query's shuffle files when it ends, not when the driver happens to collect garbage.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` once under the session's checkpoint folder and reads it back.
@@ -13,6 +19,22 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     What follows starts from files that outlive any executor, and nothing before them is
     computed twice.
     """
-    path = new_run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_folder(spark, purpose)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes tables that ``stored`` has written.  Nothing that is still to be computed may read them."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
