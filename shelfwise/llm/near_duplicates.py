@@ -145,9 +145,9 @@ def _compare_block(threshold: float) -> Callable:
         order = np.argsort(column, kind="stable")
         column, owner = column[order], owner[order]
         shared = np.zeros((len(left), len(held)), np.float32)
-        for first in range(0, int(common.sum()), COLUMNS):
+        for first in range(0, total := int(common.sum()), COLUMNS):
             a, b = np.searchsorted(column, (first, first + COLUMNS))
-            has = np.zeros((len(held), COLUMNS), np.float32)
+            has = np.zeros((len(held), min(COLUMNS, total - first)), np.float32)
             has[owner[a:b], column[a:b] - first] = 1
             shared += has[left] @ has.T
         shared = shared.astype(float)
