@@ -10,6 +10,7 @@ from shelfwise.operators import (
     accuracy,
     book_stock,
     forecast,
+    purchasing,
     replenishment,
     returns,
     sales,
@@ -331,6 +332,39 @@ def demand_forecast_error(spark: SparkSession, root: str) -> DataFrame:
     return forecast.demand_forecast_error(t.stock, t.till_sales, as_of=d)
 
 
+# Purchasing
+
+
+def purchase_order_proposals(spark: SparkSession, root: str) -> DataFrame:
+    from shelfwise.plans import report_runs
+
+    t, d = _ctx(spark, root)
+    return report_runs.purchase_order_run(spark, t, _out(spark, "purchase_order_drafts", root), d)
+
+
+def reorder_point_uplift(spark: SparkSession, root: str) -> DataFrame:
+    t, d = _ctx(spark, root)
+    return purchasing.reorder_point_uplift(t.stock, t.till_sales, t.stock_snapshots, as_of=d)
+
+
+def reorder_policy_simulation(spark: SparkSession, root: str) -> DataFrame:
+    t, d = _ctx(spark, root)
+    return purchasing.reorder_policy_simulation(t.stock, t.till_sales, t.stock_snapshots, as_of=d)
+
+
+def stockout_causes(spark: SparkSession, root: str) -> DataFrame:
+    t, d = _ctx(spark, root)
+    return purchasing.stockout_causes(t.stock_snapshots, t.purchase_orders, t.stock, as_of=d)
+
+
+def receiving_error_sources(spark: SparkSession, root: str) -> DataFrame:
+    t, d = _ctx(spark, root)
+    return purchasing.receiving_error_sources(t.purchase_orders, t.variance_causes, as_of=d)
+
+
+# Summaries
+
+
 def category_health_summary(spark: SparkSession, root: str) -> DataFrame:
     t, d = _ctx(spark, root)
     return summary.category_health_summary(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import in_last_days, round_div
-from shelfwise.operators import accuracy, forecast, kpis, replenishment, shrinkage, suppliers, turnover
+from shelfwise.operators import accuracy, forecast, kpis, purchasing, replenishment, shrinkage, suppliers, turnover
 from shelfwise.operators.ordering import in_report_order
 from shelfwise.sources.tables import StoreTables
 
@@ -173,3 +173,15 @@ def kpi_history_run(spark: SparkSession, tables: StoreTables, out_root: str, as_
     )
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.where(in_last_days("kpi_date", as_of, history)).select(*rows.columns)
+
+
+def purchase_order_run(spark: SparkSession, tables: StoreTables, out_root: str, as_of: date) -> DataFrame:
+    """Draft the purchase orders of ``as_of`` and return them as stored: a folder per supplier (``order_to``)
+    under the date.  A rerun replaces all drafts of its date."""
+    drafts = purchasing.purchase_order_proposals(
+        tables.stock, tables.till_sales, tables.stock_snapshots, tables.purchase_orders, as_of=as_of
+    )
+    folder = dated_folder(out_root, as_of)
+    by_supplier = drafts.withColumn("order_to", F.col("supplier")).hint("rebalance", "order_to")
+    by_supplier.write.mode("overwrite").partitionBy("order_to").parquet(folder)
+    return spark.read.schema(drafts.schema).parquet(folder).select(*drafts.columns)

@@ -19,6 +19,7 @@ REPORTS = [
     "sku_turnover_four_band", "category_turnover", "dead_stock", "unit_turnover", "category_dsi",
     "dead_stock_recovery", "turnover_class_mix", "demand_forecast_error", "stockout_recovery_time",
     "stock_movement_reconciliation", "phantom_stock_suspects", "weekend_cover_check",
+    "reorder_point_uplift", "reorder_policy_simulation", "stockout_causes", "receiving_error_sources",
 ]
 
 
