@@ -1,8 +1,9 @@
 """Web archives (WARC 1.1) that hold every distinct payload once.
 
-Headers alone are grouped by payload digest to choose the record that keeps the payload; pages then
-meet that choice by digest, the others become revisit records that point to it, and all get fresh
-headers.  Records are written by Spark's text sink, whose line separator is the record separator.
+Headers alone are grouped by payload digest to choose the record that keeps a repeated payload.  That
+choice is stored before pages meet it by digest, so that Spark knows its size: it sends a small one to the
+pages, which then stay where they are, and can split the pages of a very frequent payload otherwise.  The
+others become revisit records that point to the kept one, and all get fresh headers.  Records are written by Spark's text sink, whose line separator is the record separator.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from .storage import discard, stored
+
 SEPARATOR = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = (
@@ -61,9 +64,10 @@ def write_archive(
         body.alias("payload"),
         payload_digest(body).alias("digest"),
     )
-    kept = pages.groupBy("digest").agg(F.max("page_id").alias("keeper"))
+    repeated = pages.groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n")).where("n > 1")
+    kept = stored(repeated.where("keeper is not null").select("digest", "keeper"), "kept-payloads")
     size = F.octet_length("payload")
-    revisit = (size >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("keeper"))
+    revisit = (size >= min_revisit_bytes) & F.col("keeper").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("keeper"))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
         size.cast("string"), F.lit(SEPARATOR),
@@ -85,10 +89,11 @@ def write_archive(
         F.lit("Content-Type: application/http;msgtype=response\r\n"),
         F.lit("Content-Length: "), F.octet_length("block").cast("string"), F.lit(SEPARATOR),
     )
-    records = pages.join(kept, "digest").withColumn("block", block).select(F.concat(head, "block").alias("value"))
+    records = pages.join(kept, "digest", "left").withColumn("block", block).select(F.concat(head, "block").alias("value"))
     records.write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", records_per_file).text(
         path, compression="gzip"
     )
+    discard(kept)
 
 
 def _records(content: bytes) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
