@@ -12,6 +12,7 @@ surroundings together.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -52,19 +53,24 @@ class Block(NamedTuple):
 
 
 class _Blocks(HTMLParser):
-    """Cuts a page into blocks of text with their tag paths."""
+    """Cuts a page into blocks of text with their tag paths.
+
+    Each open tag holds the path down to it, without repeated steps, so that the time for a page does not
+    grow with the number of tags left open around a block.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.n_open = Counter()
         self.parts: list[str] = []
         self.linked = self.hidden = self.links = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            path = tuple(dict.fromkeys(step for tag, steps in self.open if tag not in INLINE for step in steps))
+            path = self.open[-1][1] if self.open else ()
             self.blocks.append(Block(text, path, min(1.0, self.linked / len(text))))
         self.parts, self.linked = [], 0
 
@@ -72,6 +78,7 @@ class _Blocks(HTMLParser):
         for tag, _ in self.open[at:]:
             self.hidden -= tag in UNSEEN
             self.links -= tag == "a"
+            self.n_open[tag] -= 1
         del self.open[at:]
 
     def _end_head(self) -> None:
@@ -95,16 +102,23 @@ class _Blocks(HTMLParser):
                     break
         if tag in VOID:
             return
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        for mark in "-_./":
-            names = names.replace(mark, " ")
-        self.open.append((tag, (tag, *(f".{name}" for name in names.lower().split()))))
+        path = self.open[-1][1] if self.open else ()
+        if tag not in INLINE:
+            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+            for mark in "-_./":
+                names = names.replace(mark, " ")
+            steps = dict.fromkeys((tag, *(f".{name}" for name in names.lower().split())))
+            path += tuple(step for step in steps if step not in path)
+        self.open.append((tag, path))
+        self.n_open[tag] += 1
         self.hidden += tag in UNSEEN
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
+        if not self.n_open[tag]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 self._close(at)
