@@ -1,8 +1,9 @@
 """Known licence texts and notices in documents, by digest of a canonical form.
 
 The canonical form of a text has lower-case letters and digits alone, without copyright lines and
-with one spelling for equivalent wordings.  From each line on that begins like a known text, the runs of
-whole lines as long as such a text are looked up by their digest, however the text is wrapped.
+with one spelling for equivalent wordings.  Whole documents are joined to the table of known digests.  Inside
+documents, from each line on that begins like a known text, the runs of whole lines as long as such a text are
+looked up by their digest, however the text is wrapped.
 The whole texts of the longer licences are in the folder ``license_texts``.
 """
 
@@ -161,9 +162,12 @@ def known_digests(df: DataFrame, known: dict[str, tuple[str, ...]]) -> DataFrame
 
 
 def _find(names: dict[str, list[str]], sizes: dict[str, list[int]], width: int) -> Callable:
-    """Looks up runs of lines; ``sizes`` has the sizes of the known texts by their first ``width`` letters."""
+    """Names the licences that a whole text is (``whole``) and looks up runs of its lines; ``sizes`` has the
+    sizes of the known texts by their first ``width`` letters."""
 
-    def places(form: str) -> Iterator[tuple[str, int | None]]:
+    def places(form: str, is_whole: list[str] | None) -> Iterator[tuple[str, int | None]]:
+        for name in is_whole or ():
+            yield name, None
         lines = form.split("\n")
         ends = list(accumulate(map(len, lines)))
         whole, stops, done = "".join(lines), set(ends), 0
@@ -176,15 +180,14 @@ def _find(names: dict[str, list[str]], sizes: dict[str, list[int]], width: int)
                 if found:
                     done = start + size
                     for name in found:
-                        if size == len(whole):
-                            yield name, None
                         if size < len(whole) or size == len(text):
                             yield name, line
                     break
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(row, *place) for row, form in enumerate(batch.column("form").to_pylist()) for place in places(form)]
+            texts = zip(batch.column("form").to_pylist(), batch.column("whole").to_pylist(), strict=True)
+            found = [(row, *place) for row, text in enumerate(texts) for place in places(*text)]
             rows, licenses, lines = zip(*found, strict=True) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(licenses, pa.string()), pa.array(lines, pa.int32())],
@@ -216,9 +219,17 @@ def license_scan(
         sizes[row.start[:width]].add(row.size)
     sizes = {start: sorted(found, reverse=True) for start, found in sizes.items()}
     begins = sorted({start[:n] for start in sizes for n in range(1, min(width, 8) + 1)})
-    form = docs.select(F.col(id_column).alias("id"), canonical(F.col(text_column)).alias("form")).where(
-        F.exists(F.split("form", "\n"), lambda line: F.substring(line, 1, 8).isin(begins))
-        if width >= 8 else F.length("form") > 0
+    # A local Arrow table has a known size, by which Spark decides whether to broadcast it.
+    by_digest = pa.table({"digest": pa.array(list(names), pa.string()), "whole": pa.array(list(names.values()), pa.list_(pa.string()))})
+    form = (
+        docs.select(F.col(id_column).alias("id"), canonical(F.col(text_column)).alias("form"))
+        .where(
+            F.exists(F.split("form", "\n"), lambda line: F.substring(line, 1, 8).isin(begins))
+            if width >= 8 else F.length("form") > 0
+        )
+        .withColumn("digest", F.md5(F.replace("form", F.lit("\n"), F.lit(""))))
+        .join(docs.sparkSession.createDataFrame(by_digest), "digest", "left")
+        .select("id", "form", "whole")
     )
     schema = T.StructType([form.schema["id"], T.StructField("license_id", T.StringType()), T.StructField("line", T.IntegerType())])
     return form.mapInArrow(_find(dict(names), sizes, width), schema)
